@@ -31,7 +31,8 @@ def latest_fetch(rows: DataFrame, key: Sequence[str] = LOCATION_KEY,
     semi-join.
     """
     latest = rows.groupBy(*key).agg(F.max(fetched_at).alias(fetched_at))
-    return dedupe_rows(join_dimension(rows, latest, list(key) + [fetched_at], "left_semi"))
+    kept = join_dimension(rows, latest, list(key) + [fetched_at], "left_semi")
+    return dedupe_rows(kept.select(*rows.columns))
 
 
 def row_problem(df: DataFrame) -> F.Column:
