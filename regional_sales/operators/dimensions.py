@@ -43,7 +43,8 @@ def period_calendar(spark: SparkSession, first_year: int = 2005, last_year: int
 
 def results_url(criteria_url) -> "F.Column":
     """Address of the results report beside a criteria page address."""
-    return F.regexp_replace(criteria_url, r"[^/?]*(\?.*)?$", "Results.aspx")
+    folder = F.regexp_extract(criteria_url, r"^([^?]*/)", 1)
+    return F.concat(folder, F.lit("Results.aspx"))
 
 
 def request_manifest(locations: DataFrame, levels: Sequence[str] = ("2",),
