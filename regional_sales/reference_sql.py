@@ -405,3 +405,71 @@ ORACLE_SQL: dict[str, str] = {
                 [[CAST(y AS VARCHAR) || t FOR t IN ['AN', 'Q1', 'Q2', 'Q3', 'Q4']]
                  FOR y IN range(2005, 2017)])) AS token)""",
 }
+
+# The matrix in long form: every (state, date, county) of the label rollup
+# with its state totals, crossed with every label of the lookup.
+_MATRIX_LONG = f"""{_STATEWIDE},
+labels AS (SELECT DISTINCT short_names AS label FROM lookup),
+matrix_geo AS (SELECT DISTINCT state, date, county_name AS county FROM with_statewide),
+matrix_long AS (
+  SELECT g.state, strftime(g.date, '%m/%d/%y') AS year, g.date, g.county, l.label,
+         trim(regexp_replace(lower(l.label), '[^a-z0-9]+', '_', 'g'), '_') AS series,
+         w.sales
+  FROM matrix_geo g CROSS JOIN labels l
+  LEFT JOIN with_statewide w ON w.state = g.state AND w.date = g.date
+       AND w.county_name = g.county AND w.short_names = l.label
+)"""
+
+_PERIODS = ("array_to_string(['2018Q1', '2017Q4'] || flatten([[CAST(y AS VARCHAR) || t "
+            "FOR t IN ['AN', 'Q1', 'Q2', 'Q3', 'Q4']] FOR y IN range(2005, 2017)]), ',')")
+
+_MANIFEST = f"""
+manifest AS (
+  SELECT r.state, r.location_seq, r.location_id, '2' AS naics_level, {_PERIODS} AS periods,
+         regexp_extract(o.url, '^([^?]*/)', 1) || 'Results.aspx?Year=' || {_PERIODS}
+           || '&Code1=11&Code2=99&Sumby=n2&SicNaics=2&Jurisdiction=' || r.state
+           || CASE WHEN r.location_id = 'Statewide' THEN '' ELSE '&Location=' || r.location_id END
+           || '&Format=HTML&TaxType=45' AS url
+  FROM requests r JOIN location_options o ON o.state = r.state
+)"""
+
+ORACLE_SQL.update({
+    "refresh_sales_reports": ORACLE_SQL["stacked_series"],
+    "read_pages": "SELECT page_id, state, location_seq, location_id, naics_level, fetched_at, html, "
+                  "CAST(length(html) AS INTEGER) AS n_chars FROM report_pages",
+    "unpivot_long": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT state, year, county, series, CAST(coalesce(sales, 0) AS BIGINT) AS y FROM matrix_long""",
+    "stack_offsets": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT state, year, county, series, y, CAST(sum(y) OVER w - y AS BIGINT) AS y0,
+               CAST(sum(y) OVER w AS BIGINT) AS y1
+        FROM (SELECT state, year, county, series, CAST(coalesce(sales, 0) AS BIGINT) AS y
+              FROM matrix_long)
+        WINDOW w AS (PARTITION BY state, year, county ORDER BY series
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+    "cell_value": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT state, year, county, label AS series, coalesce(CAST(sales AS VARCHAR), '') AS cell,
+               CAST(coalesce(sales, 0) AS BIGINT) AS y FROM matrix_long""",
+    "sort_chronologically": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT state, county, year, date,
+               CAST(row_number() OVER (PARTITION BY state, county ORDER BY date) - 1 AS INTEGER)
+               AS position
+        FROM (SELECT DISTINCT state, county, year, date FROM matrix_long)""",
+    "list_geographies": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT state, county, CAST(row_number() OVER (PARTITION BY state ORDER BY first, county) - 1
+               AS INTEGER) AS position
+        FROM (SELECT state, county, min(date) AS first FROM matrix_long GROUP BY state, county)""",
+    "parse_short_date": f"""{_WITH_FACTS}, {_MATRIX_LONG}
+        SELECT DISTINCT year, date FROM matrix_long""",
+    "request_manifest": f"""WITH {OPTIONS_CTE}, {_MANIFEST}
+        SELECT state, location_seq, location_id, naics_level, periods, url FROM manifest""",
+})
+
+ORACLE_SQL["refetch_requests"] = f"""WITH {OPTIONS_CTE}, {PAGES_CTE}, {_MANIFEST},
+    page_state AS (
+      SELECT state, location_id, bool_or(status = 'ok') AS any_ok, bool_or(status = 'empty') AS any_empty
+      FROM page_status GROUP BY state, location_id)
+    SELECT m.state, m.location_seq, m.location_id, m.naics_level, m.periods, m.url,
+           CASE WHEN p.any_empty THEN 'empty' WHEN p.state IS NOT NULL THEN 'error'
+                ELSE 'missing' END AS status
+    FROM manifest m LEFT JOIN page_state p ON p.state = m.state AND p.location_id = m.location_id
+    WHERE NOT coalesce(p.any_ok, false)"""
