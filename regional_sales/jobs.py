@@ -40,14 +40,24 @@ def _facts(t: Tables) -> DataFrame:
     return facts_plan.clean_sales(t.slices, _lookup(t))
 
 
-def _shared_facts(t: Tables) -> DataFrame:
-    """Facts computed once for a job that reads them several times."""
-    return materialize(_facts(t))
+def _write_read(df: DataFrame, path: str, partition_by=()) -> DataFrame:
+    """Write `df` as a parquet table and return the table, columns in order."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def _write_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write_facts(facts: DataFrame, path: str) -> DataFrame:
+    """The fact table, partitioned by grain so that annual and quarterly
+    readers each scan only their own files."""
+    return _write_read(facts, path, partition_by=("datetyp",))
+
+
+def _shared_facts(t: Tables, name: str) -> DataFrame:
+    """Facts written once for a job that reads them several times."""
+    return _write_facts(_facts(t), job_dir(t.spark, name, t.data_dir) + "/facts")
 
 
 def _page_rows(t: Tables) -> DataFrame:
@@ -189,10 +199,20 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.union_all(t.slices, _page_rows(t)).select(*MERGED_ROW_COLUMNS)
 
 
+def _landed_page_rows(t: Tables, name: str) -> DataFrame:
+    """Rows extracted from the pages, written once as a table for the job."""
+    return _write_read(_page_rows(t), job_dir(t.spark, name, t.data_dir) + "/page_rows")
+
+
+def _merged(t: Tables, name: str) -> DataFrame:
+    """Slices and page rows, each location at its latest fetch, written as a table."""
+    merged = facts_plan.merge_crawls(t.slices, _landed_page_rows(t, name))
+    return _write_read(merged, job_dir(t.spark, name, t.data_dir) + "/merged")
+
+
 def merge_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    merged = facts_plan.merge_crawls(t.slices, _page_rows(t))
-    return _write_read(merged, job_dir(spark, "merge_crawls", data_dir))
+    """The merged raw table, written with each location's rows replaced."""
+    return _merged(Tables(spark, data_dir), "merge_crawls")
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,19 +298,21 @@ def attach_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed facts of the landed slices, written as the fact table."""
     t = Tables(spark, data_dir)
-    return _write_read(_facts(t), job_dir(spark, "clean_sales_facts", data_dir))
+    return _write_facts(_facts(t), job_dir(spark, "clean_sales_facts", data_dir))
 
 
 def current_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    facts = facts_plan.current_facts(t.slices, t.pages, _lookup(t))
-    return _write_read(facts, job_dir(spark, "current_sales_facts", data_dir))
+    merged = _merged(t, "current_sales_facts")
+    facts = facts_plan.clean_sales(merged, _lookup(t), keep=("row_index",))
+    return _write_facts(facts, job_dir(spark, "current_sales_facts", data_dir) + "/facts")
 
 
 def facts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    facts = facts_plan.facts_from_pages(t.pages, _lookup(t))
-    return _write_read(facts, job_dir(spark, "facts_from_pages", data_dir))
+    rows = _landed_page_rows(t, "facts_from_pages")
+    facts = facts_plan.clean_sales(rows, _lookup(t), keep=("page_id", "row_index"))
+    return _write_facts(facts, job_dir(spark, "facts_from_pages", data_dir) + "/facts")
 
 
 def select_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +373,7 @@ def suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _shared_facts(Tables(spark, data_dir))
+    facts = _shared_facts(Tables(spark, data_dir), "reconcile_totals")
     return rollups.reconcile_totals(rollups.state_annual(facts), rollups.state_quarterly(facts),
                                     rollups.state_industry_annual(facts))
 
@@ -364,7 +386,7 @@ def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four long rollups as CSV exports and return them as one table."""
     t = Tables(spark, data_dir)
-    facts = _shared_facts(t)
+    facts = _shared_facts(t, "export_sales_rollups")
     reports.write_long_rollups(facts, job_dir(spark, "export_sales_rollups", data_dir))
     return reports.long_rollups(facts)
 
@@ -460,7 +482,7 @@ def refresh_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = job_dir(spark, "refresh_sales_reports", data_dir)
     labels = _labels(t)
-    facts = _write_read(_facts(t), f"{out}/facts")
+    facts = _write_facts(_facts(t), f"{out}/facts")
     return reports.refresh_reports(facts, labels, out)
 
 

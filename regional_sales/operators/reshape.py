@@ -8,6 +8,7 @@ a narrow projection, so neither needs a join against the list of series.
 import re
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,34 +84,41 @@ def stacked_series(cells: DataFrame, labels: Sequence[str], geo: str = "county_n
     """Stack each geography's labelled values per date.
 
     `cells` holds (keys, geo, date, series, value) rows; `labels` every label
-    that may occur, in code-point order.  For each (keys, geo, date) present
-    there is one row per series that occurs anywhere in `cells`: `y` is the
-    summed value (0 when absent or null), `y0` the sum of the earlier series
-    and `y1 = y0 + y`.  Series that occur nowhere are dropped and the rest
-    are ranked again, which leaves `y0` unchanged since their `y` is 0.
+    that may occur, in code-point order (the industry lookup's labels).  For
+    each (keys, geo, date) present there is one row per series that occurs
+    anywhere in `cells`: `y` is the summed value (0 when absent or null),
+    `y0` the sum of the earlier series and `y1 = y0 + y`.
+
+    One aggregate gives a wide row per geography and date with a sum and a
+    presence flag per label; the wide table is small and kept for the two
+    reads below.  Which labels occur anywhere is one row of flags, so the
+    series and their ranks are fixed before the rows are stacked by a narrow
+    projection - no join and no window.
     """
     labels = list(labels)
     group = [*keys, geo, date]
     sums = [F.sum(F.when(F.col(series) == v, F.col(value))).alias(f"_v{i}")
             for i, v in enumerate(labels)]
     seen = [F.max(F.col(series) == v).alias(f"_h{i}") for i, v in enumerate(labels)]
-    wide = cells.where(F.col(series).isNotNull()).groupBy(*group).agg(*sums, *seen)
-    ys = [F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long") for i in range(len(labels))]
+    wide = (cells.where(F.col(series).isNotNull()).groupBy(*group).agg(*sums, *seen)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    flags = wide.agg(*[F.max(f"_h{i}") for i in range(len(labels))]).collect()[0]
+    occurring = [i for i in range(len(labels)) if flags[i]]
     points, top = [], F.lit(0).cast("long")
-    for i, v in enumerate(labels):
-        base, top = top, top + ys[i]
-        points.append(F.struct(F.lit(v).alias("series"), ys[i].alias("y"),
-                               base.cast("long").alias("y0"), top.cast("long").alias("y1"),
-                               F.coalesce(F.col(f"_h{i}"), F.lit(False)).alias("_seen")))
-    long = (wide.select(*group, F.explode(F.array(*points)).alias("_p"))
-            .select(*[F.col(c) for c in keys], F.col(geo).alias("county"),
-                    F.col(date).alias("date"), "_p.*"))
-    present = long.groupBy("series").agg(F.max("_seen").alias("_any")).where("_any")
-    ranked = present.select("series", (F.row_number().over(Window.orderBy("series")) - 1)
-                            .cast("int").alias("series_idx"))
-    # at most one row per label of the lookup
-    out = long.join(F.broadcast(ranked), "series")
-    return out.select(*keys, "county", "date", "series", "series_idx", "y", "y0", "y1")
+    for rank, i in enumerate(occurring):
+        y = F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long")
+        base, top = top, top + y
+        points.append(F.struct(F.lit(labels[i]).alias("series"),
+                               F.lit(rank).cast("int").alias("series_idx"), y.alias("y"),
+                               base.cast("long").alias("y0"), top.cast("long").alias("y1")))
+    if not points:
+        empty = F.array().cast("array<struct<series:string,series_idx:int,y:bigint,"
+                               "y0:bigint,y1:bigint>>")
+        points_col = empty
+    else:
+        points_col = F.array(*points)
+    return (wide.select(*group, F.explode(points_col).alias("_p"))
+            .select(*keys, F.col(geo).alias("county"), F.col(date).alias("date"), "_p.*"))
 
 
 def industry_matrix(cells: DataFrame, labels: Sequence[str], geo: str = "county_name",

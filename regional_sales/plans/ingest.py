@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +46,14 @@ def land_reports(pages: DataFrame, slice_dir: str, record_dir: str | None = None
     Returns the landed rows as extracted (the slices hold the same rows).
     """
     parsed = parse_pages(pages)
+    if record_dir:
+        # both outputs read the parsed pages; parse each page once
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rows = page_rows(parsed)
     write_slices(rows, slice_dir, max_rows=max_rows, mode=mode)
     if record_dir:
         page_record(parsed).write.mode("overwrite").parquet(record_dir)
+        parsed.unpersist()
     return rows
 
 
