@@ -284,8 +284,12 @@ def build_industry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recode(spark: SparkSession, data_dir: str) -> DataFrame:
-    lk = _lookup(Tables(spark, data_dir))
-    return lk.select("names", "short_names").distinct()
+    """Short label of every sector name on the listing page and of the added one."""
+    t = Tables(spark, data_dir)
+    listed = extract.extract_lookup(t.sector_pages).select("names")
+    added = spark.createDataFrame([(n,) for _, n in dimensions.EXTRA_SECTORS], "names string")
+    sector_names = listed.unionByName(added).distinct()
+    return dimensions.recode_names(sector_names, t.sector_labels)
 
 
 def attach_industry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,10 +92,7 @@ def build_industry_lookup(sectors: DataFrame, labels: DataFrame | None = None,
         added = spark.createDataFrame(list(extra), "codes int, names string")
         expanded = expanded.unionByName(added.withColumn("_at", F.lit(None).cast("timestamp_ntz")))
     if labels is not None:
-        short = labels.select(F.col("names").alias("_n"), F.col("short_names"))
-        expanded = (expanded.join(F.broadcast(short), expanded.names == short._n, "left")
-                    .select("codes", "names", "_at",
-                            F.coalesce("short_names", "names").alias("short_names")))
+        expanded = recode_names(expanded, labels)
     else:
         expanded = expanded.withColumn("short_names", F.col("names"))
     # one row per code: the latest listing wins, then the smallest name
@@ -105,6 +102,17 @@ def build_industry_lookup(sectors: DataFrame, labels: DataFrame | None = None,
             .select(F.col("codes").cast("int"), "_v.col2.names", "_v.col2.short_names"))
 
 
+def recode_names(df: DataFrame, labels: DataFrame, column: str = "names") -> DataFrame:
+    """Add `short_names`: the label of `column` in `labels`, else the name itself.
+
+    The label table maps the sector names of one listing page, so it is
+    broadcast.
+    """
+    short = labels.select(F.col("names").alias("_n"), F.col("short_names").alias("_s"))
+    return (df.join(F.broadcast(short), df[column] == short["_n"], "left")
+            .withColumn("short_names", F.coalesce("_s", column)).drop("_n", "_s"))
+
+
 def attach_industry(facts: DataFrame, lookup: DataFrame, code: str = "naics") -> DataFrame:
     """Left-join the short label by code; unknown codes keep a null label.
 
