@@ -20,7 +20,7 @@ from .schemas import COUNTY_ROLLUP_SCHEMA, MERGED_ROW_COLUMNS, PAGE_ROW_SCHEMA
 from .sources import exports, slices as slice_io
 from .sources.pages import read_pages as read_page_table
 from .streaming import slices as stream_io
-from .tables import Tables, job_dir
+from .tables import Tables, input_version, job_dir
 
 TOTAL = dimensions.TOTAL_LOCATION
 CHART_START = "Alder County"
@@ -499,7 +499,8 @@ def _stream_of_slices(t: Tables):
 def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed slices as a stream until caught up; return the facts."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_slice_facts", data_dir)
+    out = job_dir(spark, "stream_slice_facts", data_dir,
+                  input_version(spark, t.path("report_slices")))
     q = stream_io.start_fact_stream(_stream_of_slices(t), _lookup(t), f"{out}/data",
                                     f"{out}/checkpoint")
     q.awaitTermination()
@@ -509,7 +510,8 @@ def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed slices into quarterly state totals until caught up."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_state_quarterly", data_dir)
+    out = job_dir(spark, "stream_state_quarterly", data_dir,
+                  input_version(spark, t.path("report_slices")))
     q = stream_io.start_quarterly_stream(_stream_of_slices(t), f"{out}/data", f"{out}/checkpoint")
     q.awaitTermination()
     return stream_io.read_state_quarterly(spark, f"{out}/data")
