@@ -8,13 +8,13 @@ a narrow projection, so neither needs a join against the list of series.
 import re
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.chart import scaled_label
 from ..functions.periods import format_period, parse_short_date
 from .frames import rank_within
+from .joins import materialize
 
 
 def column_name(label: str) -> str:
@@ -90,8 +90,8 @@ def stacked_series(cells: DataFrame, labels: Sequence[str], geo: str = "county_n
     `y0` the sum of the earlier series and `y1 = y0 + y`.
 
     One aggregate gives a wide row per geography and date with a sum and a
-    presence flag per label; the wide table is small and kept for the two
-    reads below.  Which labels occur anywhere is one row of flags, so the
+    presence flag per label; the wide table is small and is computed once
+    (see `joins.materialize`) for the two reads below.  Which labels occur anywhere is one row of flags, so the
     series and their ranks are fixed before the rows are stacked by a narrow
     projection - no join and no window.
     """
@@ -100,8 +100,8 @@ def stacked_series(cells: DataFrame, labels: Sequence[str], geo: str = "county_n
     sums = [F.sum(F.when(F.col(series) == v, F.col(value))).alias(f"_v{i}")
             for i, v in enumerate(labels)]
     seen = [F.max(F.col(series) == v).alias(f"_h{i}") for i, v in enumerate(labels)]
-    wide = (cells.where(F.col(series).isNotNull()).groupBy(*group).agg(*sums, *seen)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    wide = materialize(cells.where(F.col(series).isNotNull()).groupBy(*group)
+                       .agg(*sums, *seen))
     flags = wide.agg(*[F.max(f"_h{i}") for i in range(len(labels))]).collect()[0]
     occurring = [i for i in range(len(labels)) if flags[i]]
     points, top = [], F.lit(0).cast("long")

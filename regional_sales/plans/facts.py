@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.amounts import fill_suppressed, is_suppressed
 from ..functions.names import clean_location_name, parse_code

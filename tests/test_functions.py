@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from regional_sales.functions import amounts, chart, names, periods
 from regional_sales.operators.reshape import column_name

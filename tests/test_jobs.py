@@ -5,7 +5,6 @@ import glob
 from pyspark.sql import functions as F
 
 from regional_sales import jobs
-from regional_sales.operators import reshape
 from regional_sales.tables import job_dir
 
 
