@@ -148,8 +148,14 @@ def ingest_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawl got per requested location; the locations to fetch
+    again (empty, error or missing) are written as their own table."""
     t = Tables(spark, data_dir)
-    return ingest.ingest_audit(extract.extract_options(t.option_pages), t.pages)
+    out = job_dir(spark, "ingest_audit", data_dir)
+    audit = _write_read(ingest.ingest_audit(extract.extract_options(t.option_pages), t.pages),
+                        f"{out}/audit")
+    audit.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/to_fetch")
+    return audit
 
 
 def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +173,12 @@ def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of pages of locations not landed yet, appended to a slice folder."""
+    """Rows of pages of locations the landed slices do not hold yet.
+
+    They are landed in the job's slice folder beside the given slices; the
+    folder is rewritten on each run, so a rerun over the same inputs lands
+    the same rows once.
+    """
     t = Tables(spark, data_dir)
     rows = materialize(ingest.resume_ingest(t.pages, t.slices))
     out = job_dir(spark, "resume_ingest", data_dir)
@@ -188,10 +199,14 @@ def upsert_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable rows with the reason, written to their own table."""
+    """Unreadable rows with the reason, written to their own table; the
+    readable rows go on to a fact table beside it."""
     t = Tables(spark, data_dir)
-    _, bad = crawl.split_bad_rows(t.slices)
-    return _write_read(bad, job_dir(spark, "quarantine_bad_rows", data_dir))
+    out = job_dir(spark, "quarantine_bad_rows", data_dir)
+    good, bad = crawl.split_bad_rows(t.slices)
+    quarantined = _write_read(bad, f"{out}/quarantine")
+    _write_facts(facts_plan.clean_sales(good, _lookup(t)), f"{out}/facts")
+    return quarantined
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
