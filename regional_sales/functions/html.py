@@ -37,16 +37,19 @@ def strip_noise(html) -> Column:
 
 
 def decode_entities(c) -> Column:
-    """Decode `&lt; &gt; &quot; &#39;` and then `&amp;`."""
-    out = col(c)
+    """Decode `&lt; &gt; &quot; &#39;` and then `&amp;` (only text with a `&`)."""
+    c = col(c)
+    out = c
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                          ("&amp;", "&")):
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    return F.when(c.contains("&"), out).otherwise(c)
 
 
 def strip_tags(c) -> Column:
-    return F.regexp_replace(col(c), r"<[^>]*>", "")
+    """Remove tags (only text with a `<` goes through the regex)."""
+    c = col(c)
+    return F.when(c.contains("<"), F.regexp_replace(c, r"<[^>]*>", "")).otherwise(c)
 
 
 def text_content(c) -> Column:

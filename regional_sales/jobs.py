@@ -203,9 +203,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     readable rows go on to a fact table beside it."""
     t = Tables(spark, data_dir)
     out = job_dir(spark, "quarantine_bad_rows", data_dir)
-    good, bad = crawl.split_bad_rows(t.slices)
+    _, bad = crawl.split_bad_rows(t.slices)
     quarantined = _write_read(bad, f"{out}/quarantine")
-    _write_facts(facts_plan.clean_sales(good, _lookup(t)), f"{out}/facts")
+    # a row passes every check exactly when its period, code and both
+    # amounts parse (a withheld cell parses to 0)
+    readable = _facts(t).dropna(subset=["datetyp", "naics", "sales", "units"])
+    _write_facts(readable, f"{out}/facts")
     return quarantined
 
 

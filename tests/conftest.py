@@ -30,7 +30,7 @@ def scratch():
 def spark(scratch):
     session = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.files.openCostInBytes", str(1 << 20))
+               .config("spark.sql.files.openCostInBytes", str(1 << 18))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")

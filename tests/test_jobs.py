@@ -76,3 +76,11 @@ def test_reconcile_quarters_never_make_years(spark, sf001):
     r = jobs.reconcile_totals(spark, sf001)
     assert r.where("quarter_gap != annual_sales - quarterly_sales").count() == 0
     assert r.where("industry_sales > annual_sales").count() == 0
+
+
+def test_quarantine_and_readable_facts_split_the_rows(spark, sf001):
+    bad = jobs.quarantine_bad_rows(spark, sf001)
+    facts = spark.read.parquet(job_dir(spark, "quarantine_bad_rows", sf001) + "/facts")
+    all_facts = jobs.clean_sales_facts(spark, sf001)
+    bad_rows = bad.where(F.col("location_id") != "Statewide").count()
+    assert facts.count() + bad_rows == all_facts.count()
