@@ -87,8 +87,9 @@ def cell_count(row_html) -> Column:
     return F.size(F.split(col(row_html), CELL)) - 1
 
 
-def has_label(html, element_id: str = LABEL_ID) -> Column:
-    return col(html).rlike(r"<span\b[^>]*\bid=[\"']?" + element_id + r"\b")
+def has_element_id(html, element_id: str = LABEL_ID) -> Column:
+    """True when some element of the page carries the id."""
+    return col(html).rlike(r"<[a-zA-Z][^>]*\bid=[\"']?" + element_id + r"\b")
 
 
 def label_text(html, element_id: str = LABEL_ID) -> Column:

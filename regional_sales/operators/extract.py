@@ -53,7 +53,8 @@ def parse_pages(pages: DataFrame, html: str = "html", width: int = REPORT_WIDTH,
     body = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
     head = F.transform(H.cells(F.get(rows, 0)), lambda c: F.trim(H.text_content(c)))
     hpos = F.array(*[F.array_position(F.col("_head"), h).cast("int") for h in headers])
-    status = (F.when(F.col("_text").contains(RUNTIME_ERROR) | F.col("label").isNull(), "error")
+    no_label = F.col("label").isNull() & ~H.has_element_id(F.col("_text"))
+    status = (F.when(F.col("_text").contains(RUNTIME_ERROR) | no_label, "error")
               .when(F.col("_text").contains(NO_RECORDS) | (F.size("_data") == 0), "empty")
               .otherwise("ok"))
     staged = (pages
@@ -76,8 +77,8 @@ def parse_pages(pages: DataFrame, html: str = "html", width: int = REPORT_WIDTH,
 
 def classify_pages(pages: DataFrame, keep: Sequence[str] = ("page_id", "state", "location_id",
                                                              "fetched_at")) -> DataFrame:
-    """Status of every fetch: `error` (server error or no label), `empty`
-    (no-records notice or no data row) or `ok`."""
+    """Status of every fetch: `error` (server error, or no element with the
+    label id), `empty` (no-records notice or no data row) or `ok`."""
     return parse_pages(pages).select(*keep, "status")
 
 

@@ -124,6 +124,7 @@ page_html AS (
   SELECT page_id, state, location_seq, location_id, naics_level, fetched_at, h,
          regexp_extract_all(h, '(?is)<tr[^>]*>(.*?)</tr>', 1) AS trs,
          regexp_matches(h, '<span[^>]*id="MainContent_lblLoc"') AS has_label,
+         regexp_matches(h, '<[a-zA-Z][^>]*id="MainContent_lblLoc"') AS has_label_id,
          regexp_extract(h, '<span[^>]*id="MainContent_lblLoc"[^>]*>([^<]*)', 1) AS label_text
   FROM page_html
 ), page_widths AS (
@@ -139,7 +140,7 @@ page_html AS (
   FROM page_widths
 ), page_status AS (
   SELECT *,
-         CASE WHEN contains(h, 'Runtime Error') OR NOT has_label THEN 'error'
+         CASE WHEN contains(h, 'Runtime Error') OR NOT has_label_id THEN 'error'
               WHEN contains(h, '{NO_RECORDS}') OR n_data = 0 THEN 'empty'
               ELSE 'ok' END AS status,
          CASE WHEN has_label THEN label_text END AS label

@@ -92,3 +92,10 @@ def test_audit_statuses(spark):
            for r in ingest.ingest_audit(requests, df).collect()}
     assert got == {"0000": ("ok", 2, 2), "0001": ("empty", 1, 0), "0002": ("error", 1, 0),
                    "0003": ("missing", 0, 0)}
+
+
+def test_label_id_on_another_element_is_not_an_error(spark):
+    html = page(ROWS, label=None, extra='<div id="MainContent_lblLoc">Alder</div>')
+    df = pages_df(spark, [html])
+    assert [r.status for r in extract.classify_pages(df).collect()] == ["ok"]
+    assert extract.extract_field(df).count() == 0
