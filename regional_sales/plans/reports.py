@@ -1,5 +1,7 @@
 """From facts to the published rollups, the industry matrix and the chart series."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,19 @@ def write_matrix(matrix: DataFrame, labels, path: str) -> None:
     write_export(matrix, path, ["year", "county", "state"], headers=headers)
 
 
-def refresh_reports(facts: DataFrame, labels, out_dir: str) -> DataFrame:
+def refresh_reports(facts: DataFrame, labels, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write every export of `facts` under `out_dir` and return the chart series.
 
     Each export replaces the one of an earlier run.  `facts` should be a
-    written table (or otherwise materialised), since every export reads it.
+    written table, since every export reads it.  The exports are small
+    jobs of a few tasks each, so up to `parallel` of them are submitted at
+    once and share the cluster's cores.
     """
-    write_long_rollups(facts, out_dir)
-    write_state_rollups(facts, out_dir)
-    write_matrix(industry_matrix(facts, labels), labels, f"{out_dir}/industry_matrix")
+    writes = [lambda n=n, fn=fn, k=k: write_export(fn(facts), f"{out_dir}/{n}", k)
+              for n, (fn, k) in {**LONG_EXPORTS, **STATE_EXPORTS}.items()]
+    writes.append(lambda: write_matrix(industry_matrix(facts, labels), labels,
+                                       f"{out_dir}/industry_matrix"))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return stacked_series(facts, labels)
