@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from .common import table
 from .exact_dedup import exact_groups
+from .license_scan import scan_licenses
 from .line_rules import line_rules, with_verdict
+from .lm_difference import fit_difference, score_difference
 from .near_dedup import near_groups
 from .packing import pack
+from .pieces import encode_pieces
 from .token_counts import token_counts
 from .toxicity import fit_toxicity, score_toxicity
+from .weak_quality import fit_quality, score_quality
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +65,26 @@ def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
     return token_counts(table(spark, folder, "documents"), tokenizer_file()).withColumn(
         "over_limit", F.col("n_tokens") > 512)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def weak_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the votes of simple rules."""
+    documents = table(spark, folder, "documents")
+    return score_quality(documents, fit_quality(documents)).withColumn("kept", F.col("score") >= 0.5)
+
+
+def lm_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document is like the documents labelled good than like the whole corpus."""
+    documents = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return score_difference(documents, fit_difference(documents, documents.join(good, "doc_id", "left_semi")))
+
+
+def pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -28,12 +28,11 @@ import regex
 from pyspark.sql import DataFrame
 
 from .common import text_slices, texts_of
+from .merges import MAX_KNOWN, MergeRules
 from .vocabulary import ByteVocabulary, load_vocabulary
 
 CHUNK = 64
 MAX_STATES = 120_000
-MAX_KNOWN = 250_000       # pairs of tokens
-NEVER = 1 << 30
 FEW = 12                  # tokens that are tried one by one to tell states apart
 # Classes of characters; END stands between texts.
 SPACE, BLANK, NUMBER, SIGN, QUOTE, LETTER, SHORT, R, V, E, L, END = range(12)
@@ -124,11 +123,10 @@ class TokenTransducer:
     """Counts the tokens of words, byte by byte."""
 
     def __init__(self, vocabulary: ByteVocabulary):
-        self.ranks = vocabulary.ranks
-        self.tokens = {number: token for token, number in self.ranks.items()}
+        self.rules = MergeRules(vocabulary.ranks)
         self.children: list[dict[int, int]] = [{}]         # trie of all tokens
         self.token_at = [-1]
-        for token, number in self.ranks.items():
+        for token, number in vocabulary.ranks.items():
             node = 0
             for byte in token:
                 node = self.children[node].setdefault(byte, len(self.children))
@@ -144,8 +142,6 @@ class TokenTransducer:
                     self.longer[node] = None
                 else:
                     self.longer[node] += own + [self.token_at[child]] * (self.token_at[child] >= 0)
-        self.parts: dict[int, tuple[list, list] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
         self.opens: dict[tuple[int, int], int | None] = {}
         self.reset()
 
@@ -155,43 +151,6 @@ class TokenTransducer:
         self.next = np.full((1024, 256), -1, np.int32)
         self.emit = np.zeros((1024, 256), np.int8)
 
-    def edges(self, token: int) -> tuple[list, list] | None:
-        """The parts that a token consists of while it is merged, down its left and its right edge.
-
-        Each part comes with the rank of the merge that ends it. None for a
-        token that merging never makes.
-        """
-        if token in self.parts:
-            return self.parts[token]
-        text = self.tokens[token]
-        parts, last = [text[i:i + 1] for i in range(len(text))], None
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
-            if rank == NEVER:
-                break
-            last = parts[at:at + 2]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        if len(parts) > 1:
-            found = None
-        elif last is None:
-            found = [(text, NEVER)], [(text, NEVER)]
-        else:
-            found = tuple([(text, NEVER), (side[0][0], token), *side[1:]] for side in (
-                self.edges(self.ranks[last[0]])[0], self.edges(self.ranks[last[1]])[1]))
-        self.parts[token] = found
-        return found
-
-    def follows(self, last: int, token: int) -> bool:
-        """Whether `token` can come after `last` (-1: first in the word): no merge joins parts of both."""
-        if (found := self.fits.get((last, token))) is None:
-            own = self.edges(token)
-            found = own is not None
-            if found and last >= 0:
-                found = not any((rank := self.ranks.get(left + right, NEVER)) < ends and rank <= own_ends and rank < NEVER
-                                for left, ends in self.edges(last)[1] for right, own_ends in own[0])
-            self.fits[last, token] = found
-        return found
-
     def open_after(self, node: int, last: int) -> int | None:
         """What must be remembered of `last` for longer tokens through `node`: None if none can follow it.
 
@@ -200,7 +159,7 @@ class TokenTransducer:
         if last < 0 or (longer := self.longer[node]) is None:
             return last
         if (found := self.opens.get((node, last), 0)) == 0:
-            fit = [self.follows(last, token) for token in longer]
+            fit = [self.rules.follows(last, token) for token in longer]
             found = self.opens[node, last] = (-1 if all(fit) else last) if any(fit) else None
         return found
 
@@ -212,7 +171,7 @@ class TokenTransducer:
             if child is None:
                 continue
             token = self.token_at[child]
-            if ends is None and token >= 0 and self.follows(last, token):
+            if ends is None and token >= 0 and self.rules.follows(last, token):
                 ends = token, depth + 1
             if self.children[child] and (last := self.open_after(child, last)) is not None:
                 moved.append((child, last, depth))
@@ -231,9 +190,8 @@ class TokenTransducer:
         """Tokens of each word, given where it starts in `data` and its size."""
         if len(self.states) > MAX_STATES:
             self.reset()
-        for known in (self.fits, self.opens):
-            if len(known) > MAX_KNOWN:
-                known.clear()
+        if len(self.opens) > MAX_KNOWN:
+            self.opens.clear()
         order = np.argsort(-sizes, kind="stable")
         at, left = starts[order], sizes[order]
         state, total = np.zeros(len(order), np.int32), np.zeros(len(order), np.int32)
