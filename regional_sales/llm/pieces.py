@@ -42,11 +42,12 @@ class PieceCodec:
         self.text = {i: model.id_to_piece(i) for i in numbers
                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.value = {i: b for b, i in self.bytes.items()}
-        self.rules = MergeRules({piece: i for i, piece in self.text.items()})
+        self.gaps = {len(x): i for i, x in self.text.items() if not x.strip(GAP)}   # runs of spaces, by length
+        self.rules = MergeRules({piece: i for i, piece in self.text.items() if piece == GAP or piece.strip(GAP)})
         self.width = max(map(len, self.text.values()))
-        self.numbers = np.array(list(self.text))
-        self.pieces = np.array(list(self.text.values()), f"U{self.width}")
-        self.sizes = np.array([len(x) for x in self.text.values()])
+        self.numbers = np.array(list(self.rules.tokens))
+        self.pieces = np.array(list(self.rules.ranks), f"U{self.width}")
+        self.sizes = np.array([len(x) for x in self.rules.ranks])
         self.known: dict[str, list[int]] = {}
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,12 +100,36 @@ class PieceCodec:
                 here = came[here]
             self.known[word] = ids[::-1]
 
+    def spaces(self, count: int) -> list[int]:
+        """Ids of a run of spaces, which are merged last and from the left."""
+        longest = max(self.gaps)
+        sizes, at = [1] * (count % longest), 0
+        while at < len(sizes) - 1:
+            if sizes[at] + sizes[at + 1] in self.gaps:
+                sizes[at:at + 2] = [sizes[at] + sizes[at + 1]]
+                at = 0
+            else:
+                at += 1
+        return [self.gaps[longest]] * (count // longest) + [self.gaps[n] for n in sizes]
+
+    def add(self, words: list[str]) -> None:
+        """Make the ids of new words known; spaces before the last one stand apart."""
+        cores = {word: GAP + word.lstrip(GAP) if word[0] == GAP else word for word in words}
+        self.learn([core for core in dict.fromkeys(cores.values()) if core not in self.known and core != GAP])
+        for word, core in cores.items():
+            if word != core or core == GAP:
+                ids = self.known[core] if core != GAP else []
+                extra = len(word) - len(core) + (core == GAP)
+                if ids and ids[0] == self.gaps[1]:
+                    ids, extra = ids[1:], extra + 1
+                self.known[word] = self.spaces(extra) + ids
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [WORD.findall(GAP + text.replace(" ", GAP)) if text else [] for text in texts]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
         if new := [word for word in dict.fromkeys(w for words in split for w in words) if word not in self.known]:
-            self.learn(new)
+            self.add(new)
         return [[i for word in words for i in self.known[word]] for words in split]
 
     def decode(self, ids: list[int]) -> str:

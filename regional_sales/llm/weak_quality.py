@@ -41,12 +41,13 @@ def votes(text: str) -> list[int]:
     words = seen[32] + seen[10] + 1
     lines = text.split("\n")
     different = len(set(lines)) / len(lines)
+    signs, stops = seen[SIGNS].sum(), seen[STOPS].sum()
     return [1 if good else 0 if poor else -1 for good, poor in (
-        ((signs := seen[SIGNS].sum()) < 0.01 * letters, signs > 0.05 * letters),
+        (signs < 0.01 * letters, signs > 0.05 * letters),
         (capitals < 0.1 * letters, capitals > 0.4 * letters),
         (words > 100, words < 30),
         (letters > 0.75 * size, letters < 0.65 * size),
-        (0.02 * words <= (stops := seen[STOPS].sum()) <= 0.25 * words, stops > 0.6 * words),
+        (0.02 * words <= stops <= 0.25 * words, stops > 0.6 * words),
         (3.5 <= letters / words <= 9, not 2.5 <= letters / words <= 12),
         (different > 0.95, different < 0.7))]
 
