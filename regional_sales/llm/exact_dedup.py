@@ -35,6 +35,8 @@ def remember_digests(spark: SparkSession, arrivals: str, schema: T.StructType, c
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Each partition has a store of its own; without this, each also takes megabytes of disk ahead of need.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     stream = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option(
         "maxFileAge", "36500d").parquet(arrivals)
     counted = stream.groupBy("digest").agg(F.max(F.struct("id", "row", "file")).alias("keeper"),
