@@ -20,7 +20,7 @@ from .schemas import COUNTY_ROLLUP_SCHEMA, MERGED_ROW_COLUMNS, PAGE_ROW_SCHEMA
 from .sources import exports, slices as slice_io
 from .sources.pages import read_pages as read_page_table
 from .streaming import slices as stream_io
-from .tables import Tables, input_version, job_dir
+from .tables import Tables, is_folder, job_dir
 
 TOTAL = dimensions.TOTAL_LOCATION
 CHART_START = "Alder County"
@@ -46,7 +46,7 @@ def _write_read(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _write_facts(facts: DataFrame, path: str) -> DataFrame:
@@ -511,14 +511,16 @@ def refresh_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_of_slices(t: Tables):
+    path = t.path("report_slices")
+    if is_folder(t.spark, path):
+        return stream_io.slice_stream(t.spark, path)
     return stream_io.slice_stream(t.spark, t.data_dir, pattern="report_slices.parquet")
 
 
 def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed slices as a stream until caught up; return the facts."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_slice_facts", data_dir,
-                  input_version(spark, t.path("report_slices")))
+    out = job_dir(spark, "stream_slice_facts", data_dir)
     q = stream_io.start_fact_stream(_stream_of_slices(t), _lookup(t), f"{out}/data",
                                     f"{out}/checkpoint")
     q.awaitTermination()
@@ -528,8 +530,7 @@ def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed slices into quarterly state totals until caught up."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_state_quarterly", data_dir,
-                  input_version(spark, t.path("report_slices")))
+    out = job_dir(spark, "stream_state_quarterly", data_dir)
     q = stream_io.start_quarterly_stream(_stream_of_slices(t), f"{out}/data", f"{out}/checkpoint")
     q.awaitTermination()
     return stream_io.read_state_quarterly(spark, f"{out}/data")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import checkpoint_dir
+
 # Report header names as landed, and the fact names they become.
 FACT_RENAMES = {"naicstyp": "naics_typ", "total_taxable": "sales"}
 CONFORMED_COLUMNS = ("state", "location_name", "location_id", "year", "naics_typ", "naics",
@@ -60,6 +62,9 @@ def global_position(df: DataFrame, order_by: Sequence[str], name: str = "positio
     its position.  Only the per-partition counts meet in one place, never the
     rows.  Keys must be unique for the positions to be deterministic.
     """
+    if not checkpoint_dir(df.sparkSession):
+        df.sparkSession.sparkContext.setCheckpointDir(
+            df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = [F.col(c) for c in order_by]
     ordered = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
@@ -67,7 +72,9 @@ def global_position(df: DataFrame, order_by: Sequence[str], name: str = "positio
                .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper bits
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    ordered = ordered.withColumn("_local", local)
+    # Stored once: a second run would draw other range borders, and the sizes
+    # would not belong to the rows.
+    ordered = ordered.withColumn("_local", local).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

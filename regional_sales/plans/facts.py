@@ -29,12 +29,13 @@ def industry_lookup(sector_pages: DataFrame, sector_labels: DataFrame | None = N
 def local_lookup(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """The lookup as a local table, computed once.
 
-    It is bounded by the code space, which the row limit checks, so later
-    joins broadcast it without running its plan again.
+    Two-digit codes fit easily, and later joins then broadcast them without
+    running the lookup's plan again.  A lookup of more than `max_rows` codes
+    is returned as it is, for Spark to join as its size demands.
     """
     rows = lookup.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"industry lookup holds more than {max_rows} codes")
+        return lookup
     return lookup.sparkSession.createDataFrame(rows, LOOKUP_SCHEMA)
 
 

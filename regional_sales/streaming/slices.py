@@ -26,7 +26,8 @@ LOCATION_COLUMNS = ["state", "location_id", "location_seq", "location_name", "fe
 def slice_stream(spark: SparkSession, path: str, fmt: str = "parquet", pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed slices under `path` as a stream, under the declared schema."""
-    reader = spark.readStream.schema(SLICE_SCHEMA)
+    # Files count however old they are; the default leaves out those a week older than the newest.
+    reader = spark.readStream.schema(SLICE_SCHEMA).option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:

@@ -78,24 +78,14 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/regional_sales"
 
 
-def job_dir(spark: SparkSession, name: str, data_dir: str, version: str = "") -> str:
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """Output folder of job `name` over the tables in `data_dir`."""
-    tag = hashlib.sha1((data_dir.rstrip("/") + version).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{name}/{tag}"
 
 
-def input_version(spark: SparkSession, path: str) -> str:
-    """Length and modification time of every file under `path`, as text.
-
-    A stream's checkpoint remembers files by path, so a job that keeps one
-    checkpoint per input starts afresh when the files are replaced.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than a single file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(location).isDirectory()

@@ -134,3 +134,10 @@ def test_industry_lookup_expands_ranges(spark):
     assert got == [(31, "Factory", "Manufacturing"), (32, "Factory", "Manufacturing"),
                    (33, "Factory", "Manufacturing"), (42, "Bulk", "Bulk"), (44, "Store", "Store"),
                    (45, "Store", "Store"), (99, "Other Govmt.", "Other Govmt.")]
+
+
+def test_global_position_on_many_rows(spark):
+    df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("k"), F.lit("x").alias("v"))
+    got = frames.global_position(df, ["k"], partitions=5)
+    ranks = got.orderBy("k").select("position", "v").toPandas()["position"]
+    assert (ranks == range(200_000)).all()
