@@ -17,6 +17,7 @@ rows get equal pieces.
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ GAP = "▁"
 END = "\x00"
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 MAX_CACHED_WORDS = 300_000
+PAIR_SLOTS = 1 << 20
+STEPS = 64          # characters of a word that are relaxed together with those of all others
+OPEN = -2           # no piece ends here yet
 
 
 class PieceCodec:
@@ -48,7 +52,9 @@ class PieceCodec:
         self.numbers = np.array(list(self.rules.tokens))
         self.pieces = np.array(list(self.rules.ranks), f"U{self.width}")
         self.sizes = np.array([len(x) for x in self.rules.ranks])
+        self.letters = np.array([ord(x) for x in self.rules.ranks if len(x) == 1], np.uint32)
         self.known: dict[str, list[int]] = {}
+        self.known_pairs, self.pair_fits = np.full(PAIR_SLOTS, -1), np.zeros(PAIR_SLOTS, bool)
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(end, start, piece) of every occurrence of every piece, by end."""
@@ -68,37 +74,73 @@ class PieceCodec:
         order = np.lexsort((start, end))
         return end[order], start[order], self.numbers[which][order]
 
+    def follows(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece can come after the one before it; pairs met before are read from a table."""
+        pair = (last + 1) * (len(self.known_pairs) + 1) + piece
+        slot = (pair * 0x9E3779B97F4A7C1) >> 20 & len(self.known_pairs) - 1
+        fits = self.pair_fits[slot]
+        if len(new := np.flatnonzero(self.known_pairs[slot] != pair)):
+            _, first, back = np.unique(pair[new], return_index=True, return_inverse=True)
+            first = new[first]
+            found = np.array([self.rules.follows(*x) for x in zip(last[first].tolist(), piece[first].tolist(), strict=True)])
+            fits[new] = found[back]
+            # One at a time, so that a slot never mixes two pairs.
+            slots, one = np.unique(slot[first], return_index=True)
+            self.known_pairs[slots], self.pair_fits[slots] = pair[first[one]], found[one]
+        return fits
+
+    def relax(self, text: str, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the piece that ends there and where it starts.
+
+        A piece of -1 is a character that no piece covers, or a word's border.
+        All words advance together, a character at a time; what lies beyond
+        `STEPS` characters in a word is relaxed edge by edge.
+        """
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        last, came = np.full(len(text) + 1, OPEN), np.arange(-1, len(text))
+        last[0] = -1
+        last[1:][~np.isin(codes, self.letters)] = -1
+        end, start, piece = self.edges(text)
+        within = end - np.repeat(begins, sizes + 1)[end - 1]
+        order = np.argsort(np.minimum(within, STEPS + 1).astype(np.uint8), kind="stable")
+        borders = np.searchsorted(within[order[:np.count_nonzero(within <= STEPS)]], np.arange(1, STEPS + 2))
+        for low, high in pairwise(borders.tolist()):
+            some = order[low:high]
+            some = some[(last[start[some]] != OPEN) & (last[end[some]] == OPEN)]
+            if len(some):
+                some = some[self.follows(last[start[some]], piece[some])]
+                last[end[some]], came[end[some]] = piece[some], start[some]
+        rest = order[borders[-1]:]
+        own, origin = memoryview(last), memoryview(came)
+        for there, here, number in zip(*(x[rest].tolist() for x in (end, start, piece)), strict=True):
+            if own[there] == OPEN and own[here] != OPEN and self.rules.follows(own[here], number):
+                own[there], origin[there] = number, here
+        return last, came
+
     def learn(self, words: list[str]) -> None:
         """Encode words that were not seen before."""
+        if not words:
+            return
         text = END.join(words) + END
-        last: list[int | None] = [None] * (len(text) + 1)   # piece that ends at each position; -1: nothing before it
-        came = [0] * (len(text) + 1)
-        follows, at = self.rules.follows, 0
-
-        def open_positions(until: int) -> None:
-            nonlocal at
-            while at < until:                               # characters no piece covers, and borders of words
-                if last[at + 1] is None and text[at] not in self.rules.ranks:
-                    last[at + 1], came[at + 1] = -1, at
-                at += 1
-
-        last[0] = -1
-        for end, start, piece in zip(*(x.tolist() for x in self.edges(text)), strict=True):
-            open_positions(end - 1)
-            if last[end] is None and last[start] is not None and follows(last[start], piece):
-                last[end], came[end] = piece, start
-        open_positions(len(text))
-        end = -1
-        for word in words:
-            begin, end = end + 1, end + 1 + len(word)
-            ids, here = [], end
-            while here > begin:
-                if last[here] == -1:
-                    ids += [self.bytes[b] for b in reversed(text[here - 1].encode("utf-8"))]
-                else:
-                    ids.append(last[here])
-                here = came[here]
-            self.known[word] = ids[::-1]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        last, came = self.relax(text, begins, sizes)
+        used, word, here = np.zeros(len(text) + 1, bool), np.arange(len(words)), begins + sizes
+        while len(word):                                        # from the end of every word back to its start
+            used[here] = True
+            here = came[here]
+            more = here > begins[word]
+            word, here = word[more], here[more]
+        places = np.flatnonzero(used)
+        ids = last[places].tolist()
+        borders = np.searchsorted(places, np.append(begins, len(text)), side="right").tolist()
+        spelled = set(np.searchsorted(begins, places[last[places] == -1] - 1, side="right").tolist())
+        for k, (word, (low, high)) in enumerate(zip(words, pairwise(borders), strict=True), 1):
+            found = ids[low:high]
+            if k in spelled:
+                found = [i for x, at in zip(found, places[low:high].tolist(), strict=True)
+                         for i in ([x] if x != -1 else [self.bytes[b] for b in text[at - 1].encode("utf-8")])]
+            self.known[word] = found
 
     def spaces(self, count: int) -> list[int]:
         """Ids of a run of spaces, which are merged last and from the left."""
