@@ -17,6 +17,11 @@ def strip_ws(c) -> Column:
     return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
+def required(c, name: str) -> Column:
+    """The value itself; a null stops the job."""
+    return F.coalesce(col(c), F.raise_error(F.lit(f"unreadable or missing {name}")))
+
+
 def is_digits(c) -> Column:
     """True when the text is one or more ASCII digits (cheaper than a regex)."""
     c = col(c)

@@ -15,6 +15,16 @@ def cell_value(c) -> Column:
     return text.try_cast("decimal(38,6)").cast("long")
 
 
+def axis_label(value, places: int = 9, suffix: str = "B", prefix: str = "$") -> Column:
+    """`$<value / 10^places>B` with every digit, such as `$0.05B` or `$12B`."""
+    number = col(value).cast("decimal(20,0)")
+    digits = F.abs(number).cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(places + 1)), F.lit("0"))
+    whole = F.substring(digits, F.lit(1), F.length(digits) - places)
+    text = F.regexp_replace(F.concat(whole, F.lit("."), F.right(digits, F.lit(places))), r"\.?0+$", "")
+    return F.concat(F.lit(prefix), F.when(number < 0, "-").otherwise(""), text, F.lit(suffix))
+
+
 def scaled_label(value, name=None, unit: int = 10 ** 9, suffix: str = "B",
                  prefix: str = "$") -> Column:
     """`<name> $<value / unit rounded>B`, halves rounding toward +infinity.

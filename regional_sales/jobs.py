@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import amounts, names, periods
+from .functions.chart import axis_label as exact_label
 from .functions.chart import cell_value as cell_number
-from .operators import crawl, dimensions, extract, frames, reshape, rollups
-from .operators.joins import materialize
+from .operators import crawl, dimensions, extract, frames, reshape, revisions, rollups
+from .operators.joins import join_dimension, materialize
 from .plans import facts as facts_plan
 from .plans import ingest, reports
 from .schemas import COUNTY_ROLLUP_SCHEMA, MERGED_ROW_COLUMNS, PAGE_ROW_SCHEMA
 from .sources import exports, slices as slice_io
 from .sources.pages import read_pages as read_page_table
 from .streaming import slices as stream_io
-from .tables import Tables, is_folder, job_dir
+from .tables import Tables, exists, is_folder, job_dir, new_version
 
 TOTAL = dimensions.TOTAL_LOCATION
 CHART_START = "Alder County"
@@ -41,8 +42,8 @@ def _facts(t: Tables) -> DataFrame:
 
 
 def _write_read(df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    """Write `df` as a parquet table and return the table, columns in order."""
-    writer = df.write.mode("overwrite")
+    """Write `df` as a new version of the table at `path` and return it, columns in order."""
+    path, writer = new_version(path), df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -55,9 +56,9 @@ def _write_facts(facts: DataFrame, path: str) -> DataFrame:
     return _write_read(facts, path, partition_by=("datetyp",))
 
 
-def _shared_facts(t: Tables, name: str) -> DataFrame:
-    """Facts written once for a job that reads them several times."""
-    return _write_facts(_facts(t), job_dir(t.spark, name, t.data_dir) + "/facts")
+def _base_rollup(facts: DataFrame, folder: str) -> DataFrame:
+    """The facts' finest rollup, written once for a job that derives several from it."""
+    return _write_read(rollups.base_rollup(facts), f"{folder}/base_rollup")
 
 
 def _page_rows(t: Tables) -> DataFrame:
@@ -175,14 +176,17 @@ def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of pages of locations the landed slices do not hold yet.
 
-    They are landed in the job's slice folder beside the given slices; the
-    folder is rewritten on each run, so a rerun over the same inputs lands
-    the same rows once.
+    They are appended to the job's slice folder, but for those of locations
+    that an earlier run landed there.
     """
     t = Tables(spark, data_dir)
     rows = materialize(ingest.resume_ingest(t.pages, t.slices))
-    out = job_dir(spark, "resume_ingest", data_dir)
-    slice_io.write_slices(rows, f"{out}/slices", mode="overwrite")
+    folder, new = job_dir(spark, "resume_ingest", data_dir) + "/slices", rows
+    if exists(spark, folder):
+        keys = ["state", "location_id"]
+        held = slice_io.read_slices(spark, folder, PAGE_ROW_SCHEMA).select(*keys).distinct()
+        new = join_dimension(rows, held, keys, "left_anti").select(*rows.columns)
+    slice_io.write_slices(new, folder)
     return rows
 
 
@@ -330,6 +334,32 @@ def current_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_facts(facts, job_dir(spark, "current_sales_facts", data_dir) + "/facts")
 
 
+def strict_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the readable rows; a malformed cell that still gets this far stops the job.
+
+    Unreadable rows go to a quarantine table first. Their locations still
+    count when counties are assigned.
+    """
+    t = Tables(spark, data_dir)
+    out = job_dir(spark, "strict_sales_facts", data_dir)
+    readable, bad = crawl.split_bad_rows(t.slices)
+    _write_read(bad, f"{out}/quarantine")
+    return _write_facts(facts_plan.clean_sales(readable, _lookup(t), strict=True, landed=t.slices), f"{out}/facts")
+
+
+def check_statewide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published state totals beside the sums of the locations, on the latest fetches."""
+    return revisions.statewide_gaps(_merged(Tables(spark, data_dir), "check_statewide_report"))
+
+
+def revised_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures that a later fetch of the same location changed, added or removed."""
+    rows = crawl.dedupe_rows(union_all(spark, data_dir))
+    return revisions.revised_figures(_write_read(rows, job_dir(spark, "revised_figures", data_dir) + "/rows")).select(
+        "state", "location_id", "fetched_at", "previous_fetched_at", "datetyp", "date", "naics", "old_sales",
+        "new_sales")
+
+
 def facts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = _landed_page_rows(t, "facts_from_pages")
@@ -378,6 +408,13 @@ def with_statewide(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_cells(_facts(Tables(spark, data_dir)))
 
 
+def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of annual sales by county and state total and by label, on the latest fetches."""
+    t = Tables(spark, data_dir)
+    return rollups.annual_growth(reports.label_cells(
+        facts_plan.clean_sales(_merged(t, "annual_growth"), _lookup(t))))
+
+
 def state_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.state_annual(_facts(Tables(spark, data_dir)))
 
@@ -395,7 +432,7 @@ def suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _shared_facts(Tables(spark, data_dir), "reconcile_totals")
+    facts = _base_rollup(_facts(Tables(spark, data_dir)), job_dir(spark, "reconcile_totals", data_dir))
     return rollups.reconcile_totals(rollups.state_annual(facts), rollups.state_quarterly(facts),
                                     rollups.state_industry_annual(facts))
 
@@ -408,8 +445,9 @@ def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four long rollups as CSV exports and return them as one table."""
     t = Tables(spark, data_dir)
-    facts = _shared_facts(t, "export_sales_rollups")
-    reports.write_long_rollups(facts, job_dir(spark, "export_sales_rollups", data_dir))
+    out = job_dir(spark, "export_sales_rollups", data_dir)
+    facts = _base_rollup(_facts(t), out)
+    reports.write_long_rollups(facts, out)
     return reports.long_rollups(facts)
 
 
@@ -495,6 +533,11 @@ def stack_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.stack_extent(stacked_series(spark, data_dir))
 
 
+def axis_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Height of every geography's chart as an axis label that loses no digit."""
+    return stack_extent(spark, data_dir).withColumn("label", exact_label("extent"))
+
+
 def scaled_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.bar_labels(stacked_series(spark, data_dir))
 
@@ -503,9 +546,9 @@ def refresh_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the facts, write every export, return the chart series."""
     t = Tables(spark, data_dir)
     out = job_dir(spark, "refresh_sales_reports", data_dir)
-    labels = _labels(t)
-    facts = _write_facts(_facts(t), f"{out}/facts")
-    return reports.refresh_reports(facts, labels, out)
+    lookup = _lookup(t)
+    facts = _write_facts(facts_plan.clean_sales(t.slices, lookup), f"{out}/facts")
+    return reports.refresh_reports(_base_rollup(facts, out), reshape.label_values(lookup), out)
 
 
 # ---------------------------------------------------------------- streaming

@@ -176,10 +176,14 @@ def location_county_map(rows: DataFrame, total_id: str = TOTAL_LOCATION) -> Data
                          "is_marker", "county_name")
 
 
-def assign_counties(rows: DataFrame, total_id: str = TOTAL_LOCATION) -> DataFrame:
-    """Rows other than the state total, each with its location's county."""
+def assign_counties(rows: DataFrame, total_id: str = TOTAL_LOCATION,
+                    landed: DataFrame | None = None) -> DataFrame:
+    """Rows other than the state total, each with its location's county.
+
+    `landed` has the rows that tell all locations, by default `rows` itself.
+    """
     rows = rows.where(F.col("location_id") != total_id)
-    counties = location_county_map(rows, total_id).select("state", "location_id", "county_name")
+    counties = location_county_map(rows if landed is None else landed, total_id).select("state", "location_id", "county_name")
     return join_dimension(rows, counties, ["state", "location_id"])
 
 

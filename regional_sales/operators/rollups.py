@@ -7,7 +7,7 @@ the shuffle and a final one after it, so a hot key is combined map-side.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import drop_null_keys, select_grain, union_all
@@ -31,6 +31,16 @@ def rollup_sales(facts: DataFrame, grain: str | None, keys: Sequence[str],
     return facts.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
 
+def base_rollup(facts: DataFrame) -> DataFrame:
+    """Facts summed to the finest keys of any rollup, null keys included.
+
+    Every rollup below gives the same result from these few rows as from the
+    facts themselves.
+    """
+    return facts.groupBy("state", "county_name", "short_names", "naics", "datetyp", "date").agg(
+        *[F.sum(m).cast("long").alias(m) for m in MEASURES])
+
+
 def county_industry_quarterly(facts):
     return rollup_sales(facts, "Q", ["state", "county_name", "short_names", "naics", "date"])
 
@@ -78,6 +88,15 @@ def with_statewide(rollup: DataFrame, geo: str = "county_name",
     return union_all(rollup, totals.select(*rollup.columns))
 
 
+def annual_growth(rollup: DataFrame) -> DataFrame:
+    """Each row's sales beside those of exactly one year earlier, and the growth between them."""
+    years = Window.partitionBy("state", "county_name", "short_names").orderBy("date")
+    before = F.when(F.lag("date").over(years) == F.add_months("date", -12), F.lag("sales").over(years))
+    grown = rollup.withColumn("previous_sales", before).withColumn("change", F.col("sales") - F.col("previous_sales"))
+    return grown.select("state", "county_name", "short_names", "date", "sales", "previous_sales", "change",
+                        F.when(F.col("previous_sales") > 0, F.col("change") / F.col("previous_sales")).alias("growth"))
+
+
 def suppression_summary(facts: DataFrame) -> DataFrame:
     """Cells and withheld cells per county and year of the annual facts."""
     f = drop_null_keys(select_grain(facts, "A"), ["county_name", "date"])

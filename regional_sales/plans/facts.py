@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ..functions._util import required
 from ..functions.amounts import fill_suppressed, is_suppressed
 from ..functions.names import clean_location_name, parse_code
 from ..functions.periods import period_grain, period_start
@@ -12,7 +13,6 @@ from ..operators.dimensions import assign_counties, attach_industry, build_indus
 from ..operators.extract import extract_lookup
 from ..operators.frames import union_all
 from ..schemas import FACT_COLUMNS, LOOKUP_SCHEMA, MERGED_ROW_COLUMNS
-from .ingest import ingest_reports
 
 # Two-digit codes and ranges of them: far fewer rows than this.
 MAX_LOOKUP_ROWS = 10_000
@@ -39,24 +39,33 @@ def local_lookup(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFram
     return lookup.sparkSession.createDataFrame(rows, LOOKUP_SCHEMA)
 
 
-def typed_facts(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Parse the text cells of raw rows into fact columns (county not included)."""
-    return rows.select(
+def typed_facts(rows: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Parse the text cells of raw rows into fact columns.
+
+    An unreadable or missing period, code or amount gives null, or stops the
+    job when `strict` is set.
+    """
+    facts = rows.select(
         *keep, "state", clean_location_name("location_name").alias("location_name"),
         "location_id", *(["county_name"] if "county_name" in rows.columns else []),
         period_grain("year").alias("datetyp"), period_start("year").alias("date"),
         parse_code("naicstyp").alias("naics_typ"), parse_code("naics").alias("naics"),
         fill_suppressed("total_taxable").alias("sales"), fill_suppressed("units").alias("units"),
         is_suppressed("total_taxable").alias("suppressed"))
+    if strict:
+        facts = facts.withColumns({c: required(c, c) for c in ("datetyp", "date", "naics", "sales", "units")})
+    return facts
 
 
-def clean_sales(raw: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_sales(raw: DataFrame, lookup: DataFrame, keep: Sequence[str] = (), strict: bool = False,
+                landed: DataFrame | None = None) -> DataFrame:
     """Raw rows to typed facts with county and short industry label.
 
     State-total rows are left out before counties are assigned, so totals
     come only from counties.  One fact per remaining row, repeats kept.
+    Counties follow from the locations of `landed`, by default those of `raw`.
     """
-    facts = typed_facts(assign_counties(raw), keep)
+    facts = typed_facts(assign_counties(raw, landed=landed), keep, strict)
     return attach_industry(facts, lookup).select(*keep, *FACT_COLUMNS)
 
 
@@ -64,14 +73,3 @@ def merge_crawls(slices: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Landed slice rows and newer page rows, each location at its latest fetch."""
     both = union_all(slices, page_rows)
     return latest_fetch(both.select(*MERGED_ROW_COLUMNS))
-
-
-def current_facts(slices: DataFrame, pages: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Facts of the merged latest fetch of every location."""
-    merged = merge_crawls(slices, ingest_reports(pages))
-    return clean_sales(merged, lookup, keep=("row_index",))
-
-
-def facts_from_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Facts of the data rows of ok pages, identified by page and row."""
-    return clean_sales(ingest_reports(pages), lookup, keep=("page_id", "row_index"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..schemas import PAGE_SCHEMA
 
@@ -19,3 +19,14 @@ def read_pages(spark: SparkSession, path: str, schema: StructType = PAGE_SCHEMA)
     """Fetched pages, one row per fetch, with `n_chars`, the page length in characters."""
     pages = read_table(spark, path, schema)
     return pages.withColumn("n_chars", F.length("html").cast("int"))
+
+
+def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages saved as one HTML file each.
+
+    A file's folders name the page's other columns, such as
+    `page_id=7/state=AAA/.../page.html`; they get the declared types back.
+    """
+    fields = [StructField("value", StringType()), *(f for f in PAGE_SCHEMA.fields if f.name != "html")]
+    pages = spark.read.schema(StructType(fields)).text(folder, wholetext=True)
+    return pages.withColumnRenamed("value", "html").select(*PAGE_SCHEMA.names)

@@ -5,79 +5,45 @@ with every row written (the last, partly filled file included).  They are
 read back under a declared all-text schema, binding each file's columns by
 the names in its own header: a file whose header lists the columns in
 another order still lands every value in its column, and a file whose
-header names other columns fails the read.  Each file is parsed inside a
-task by Arrow's CSV reader, so the work spreads over the files.
+header names other columns fails the read.  Spark's CSV reader
+streams each file, so cells and files may be of any size.
 """
 
-import io
-
-import pyarrow as pa
-import pyarrow.csv as pacsv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import join_dimension
 from ..schemas import SLICE_SCHEMA
-from .csv_text import WRITE_OPTIONS
+from .csv_text import READ_OPTIONS, WRITE_OPTIONS
 
 MAX_ROWS_PER_FILE = 12_500
-
-
-def _arrow_type(dt):
-    if isinstance(dt, T.StringType):
-        return pa.string()
-    if isinstance(dt, T.LongType):
-        return pa.int64()
-    if isinstance(dt, T.IntegerType):
-        return pa.int32()
-    if isinstance(dt, T.TimestampNTZType):
-        return pa.timestamp("us")
-    if isinstance(dt, T.DateType):
-        return pa.date32()
-    raise TypeError(f"unsupported slice column type {dt}")
-
-
-def csv_parser(schema: T.StructType):
-    """A function parsing one CSV file's bytes into an Arrow table in `schema`
-    order, binding columns by the names in the file's header.
-
-    The function refers only to Arrow and the standard library, so it runs in
-    Python workers that do not have this package installed.
-    """
-    names = [f.name for f in schema.fields]
-    types = {f.name: _arrow_type(f.dataType) for f in schema.fields}
-
-    def parse(content: bytes, source: str = ""):
-        table = pacsv.read_csv(
-            io.BytesIO(content),
-            parse_options=pacsv.ParseOptions(quote_char='"', double_quote=True,
-                                             escape_char=False, newlines_in_values=True),
-            convert_options=pacsv.ConvertOptions(column_types=types, null_values=[""],
-                                                 strings_can_be_null=True,
-                                                 quoted_strings_can_be_null=False))
-        if sorted(table.column_names) != sorted(names):
-            raise ValueError(f"slice header {table.column_names} of {source!r} "
-                             f"does not match the columns {names}")
-        return table.select(names)
-
-    return parse
+ABSENT = "\\x00absent"     # stands for an unquoted empty cell while a file is read
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType = SLICE_SCHEMA,
                 pattern: str = "*.csv") -> DataFrame:
-    """All CSV slices under `path` (recursively) as one table in `schema`."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    parse_file = csv_parser(schema)
+    """All CSV slices under `path` (recursively) as one table in `schema`.
 
-    def parse(batches):
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for source, content in zip(paths, contents):
-                if content:
-                    yield from parse_file(content, source).to_batches()
-
-    return files.mapInArrow(parse, schema)
+    Files are read without a header first. The row of each file that holds
+    just the column names tells where every column lies in that file.
+    """
+    names = schema.names
+    raw_columns = [f"_{k}" for k in range(len(names) + 1)]      # one more shows files with further columns
+    options = READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "nullValue": ABSENT,
+                              "recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in raw_columns)).csv(path).select(
+        F.array(*raw_columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    is_header = F.array_sort("_cells") == F.array(*map(F.lit, sorted(names)), F.lit(None).cast("string"))
+    headers = raw.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
+    rows = join_dimension(raw, headers, ["_file"]).where(~F.coalesce(F.col("_cells") == F.col("_header"), F.lit(False)))
+    fault = F.raise_error(F.concat(F.lit("slice header of "), "_file", F.lit(f" does not match the columns {names}")))
+
+    def cell(field: T.StructField) -> Column:
+        place = F.coalesce(F.array_position("_header", F.lit(field.name)).cast("int"), fault.cast("int"))
+        return F.get("_cells", place - 1).cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(cell, schema.fields))
 
 
 def write_slices(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE,

@@ -1,6 +1,7 @@
 """The input tables of a reporting run and where a run writes its outputs."""
 
 import hashlib
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,28 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{name}/{tag}"
 
 
+def new_version(table: str) -> str:
+    """A folder for a new version of a written table; names sort by time.
+
+    Earlier versions stay, so results that still read them stay readable, and
+    a write that fails leaves the table as it was.
+    """
+    return f"{table}/{time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The newest completely written version of a table, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(x.getPath().getParent().toString() for x in files.globStatus(pattern) or [])
+    return found[-1] if found else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is a folder of part files rather than a single file."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regional_sales.operators import reshape
-from regional_sales.schemas import SLICE_SCHEMA
+from regional_sales.schemas import PAGE_SCHEMA, SLICE_SCHEMA
 from regional_sales.sources import exports, slices
+from regional_sales.sources.pages import read_html_files
 
 AT = dt.datetime(2018, 5, 17, 6, 34, 57, 845095)
 
@@ -55,6 +56,13 @@ def test_slices_bind_by_header_name(spark):
         r for r in ODD_ROWS if r[1] >= 2) * 1
 
 
+def test_slices_keep_cells_of_several_megabytes(spark):
+    out = _folder()
+    row = ODD_ROWS[0][:4] + ("long, \"quoted\" cell\n" * 150_000,) + ODD_ROWS[0][5:]   # made up for this test
+    slices.write_slices(spark.createDataFrame([row], SLICE_SCHEMA), out + "/a")
+    assert [tuple(r) for r in slices.read_slices(spark, out).collect()] == [row]
+
+
 def test_slices_fail_on_foreign_header(spark):
     out = _folder()
     spark.createDataFrame([("a", "b")], "x string, y string").write.csv(out + "/x", header=True)
@@ -88,3 +96,13 @@ def test_long_export_keeps_leading_zeros(spark):
     exports.write_export(df, out, ["id"])
     back = exports.read_export(spark, out, df.schema)
     assert [tuple(r) for r in back.collect()] == [("0100", dt.date(2005, 1, 1), 12)]
+
+
+def test_html_files_give_their_pages_back(spark):
+    out = _folder()
+    rows = [(1, "AAA", 0, "0100", "2", AT, "<p>Mïllbro</p>\n<p> x </p>"), (1, "AAA", 0, "0100", "2", AT, "<p>again</p>"),
+            (2, "AAA", 1, "Statewide", "2", AT, "x" * 100_000)]   # made-up pages
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    pages.write.partitionBy(*PAGE_SCHEMA.names[:-1]).option("maxRecordsPerFile", 1).text(out + "/pages")
+    back = read_html_files(spark, out + "/pages")
+    assert sorted((*r[:-1], r.html.removesuffix("\n")) for r in back.collect()) == sorted(rows)

@@ -5,7 +5,7 @@ import glob
 from pyspark.sql import functions as F
 
 from regional_sales import jobs
-from regional_sales.tables import job_dir
+from regional_sales.tables import job_dir, latest_version
 
 
 def same(a, b):
@@ -52,7 +52,8 @@ def test_refresh_writes_every_export(spark, sf001):
     out = jobs.refresh_sales_reports(spark, sf001)
     assert same(out, jobs.stacked_series(spark, sf001))
     folder = job_dir(spark, "refresh_sales_reports", sf001)
-    for name in ["facts", "county_industry_quarterly", "county_industry_annual", "county_quarterly",
+    assert latest_version(spark, f"{folder}/facts")
+    for name in ["county_industry_quarterly", "county_industry_annual", "county_quarterly",
                  "county_annual", "state_annual", "state_quarterly", "state_industry_annual",
                  "industry_matrix"]:
         assert glob.glob(f"{folder}/{name}/_SUCCESS"), name
@@ -80,7 +81,7 @@ def test_reconcile_quarters_never_make_years(spark, sf001):
 
 def test_quarantine_and_readable_facts_split_the_rows(spark, sf001):
     bad = jobs.quarantine_bad_rows(spark, sf001)
-    facts = spark.read.parquet(job_dir(spark, "quarantine_bad_rows", sf001) + "/facts")
+    facts = spark.read.parquet(latest_version(spark, job_dir(spark, "quarantine_bad_rows", sf001) + "/facts"))
     all_facts = jobs.clean_sales_facts(spark, sf001)
     bad_rows = bad.where(F.col("location_id") != "Statewide").count()
     assert facts.count() + bad_rows == all_facts.count()
