@@ -45,12 +45,14 @@ class PieceCodec:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in numbers if model.is_byte(i)}
         self.text = {i: model.id_to_piece(i) for i in numbers
                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.value = {i: b for b, i in self.bytes.items()}
+        self.spelling = {i: piece.encode() for i, piece in self.text.items()} | {
+            i: bytes([b]) for b, i in self.bytes.items()}
         self.gaps = {len(x): i for i, x in self.text.items() if not x.strip(GAP)}   # runs of spaces, by length
         self.rules = MergeRules({piece: i for i, piece in self.text.items() if piece == GAP or piece.strip(GAP)})
         self.width = max(map(len, self.text.values()))
         self.numbers = np.array(list(self.rules.tokens))
         self.pieces = np.array(list(self.rules.ranks), f"U{self.width}")
+        self.after = np.char.add(self.pieces, "\U0010ffff").astype(f"U{self.width}")
         self.sizes = np.array([len(x) for x in self.rules.ranks])
         self.letters = np.array([ord(x) for x in self.rules.ranks if len(x) == 1], np.uint32)
         self.known: dict[str, list[int]] = {}
@@ -64,8 +66,7 @@ class PieceCodec:
         suffixes = np.argsort(windows, kind="stable")
         ordered = windows[suffixes]
         low = np.searchsorted(ordered, self.pieces, side="left")
-        after = np.char.add(self.pieces, "\U0010ffff").astype(f"U{self.width}")
-        high = np.searchsorted(ordered, after, side="right")
+        high = np.searchsorted(ordered, self.after, side="right")
         found = high - low
         which = np.repeat(np.arange(len(found)), found)
         place = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)
@@ -175,7 +176,7 @@ class PieceCodec:
         return [[i for word in words for i in self.known[word]] for words in split]
 
     def decode(self, ids: list[int]) -> str:
-        data = b"".join(bytes([self.value[i]]) if i in self.value else self.text[i].encode() for i in ids)
+        data = b"".join(map(self.spelling.__getitem__, ids))
         return data.decode("utf-8", "replace").replace(GAP, " ")[1:]
 
 
