@@ -1,125 +1,181 @@
 """Scores documents by the difference of two language models.
 
 A target model is counted over documents known to be good, a background model
-over all documents. Both are bigram models over one hashed vocabulary, with
-unigrams below them. A document's score is the mean, over its tokens, of the
-background's loss less the target's: above 0, the text is more like the
-target than like the corpus.
+over all documents. Both are bigram models over one vocabulary, that of all
+documents, with unigrams below them. A document's score is the mean, over its
+tokens, of the background's loss less the target's: above 0, the text is more
+like the target than like the corpus.
 
 What a document itself adds is taken out of both models before it is scored,
-so a document does not look familiar because it was counted. Counts cover
-every token of every document and are summed by Spark. The summed table has a
-fixed number of slots (`WORD_BITS`, `PAIR_BITS`), so its broadcast is bounded;
-rare words and pairs share slots.
+so a document does not look familiar because it was counted.
+
+The counts grow with the corpus and are never held in one place. Texts are cut
+into blocks of about `BLOCK_BYTES`. Each block lists its different words and
+pairs, Spark sums these over all blocks and returns to each block the sums of
+its own list, with which its texts are scored. A frequent word thus costs one
+row per block, and a task holds the list of one block.
 
 Null and empty texts have no tokens and score 0. Repeated rows get equal
 scores, and each is counted.
 """
 
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_slices, texts_of
+from .common import text_slices, texts_of, written
 
-WORD_BITS = 18
-PAIR_BITS = 21
+BLOCK_BYTES = 16 << 20
 PAIR_WEIGHT = 0.5
 MAX_CACHED = 200_000
+ROWS_PER_BATCH = 1 << 16
+PAIR = np.uint64(1)         # the lowest bit tells pairs from words
+MIX = np.uint64(0x9E3779B97F4A7C15)
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-class TokenIds(dict):
-    """Maps a token to its number in the hashed vocabulary."""
+class TokenHashes(dict):
+    """Maps a token to its 64-bit hash."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > MAX_CACHED:
             self.clear()
-        found = self[token] = zlib.crc32(token.encode("utf-8", "replace")) >> (32 - WORD_BITS)
+        found = self[token] = xxhash.xxh3_64_intdigest(token.encode("utf-8", "replace"))
         return found
 
 
-def slots(texts: list[str], ids: TokenIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the tokens of all texts: text number, slot of the word, and slot of the pair with the word before."""
+def grams(texts: list[str], hashes: TokenHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the tokens of all texts: text number, key of the word, and key of the pair with the word before."""
     rows = []
     for text in texts:
         tokens = TOKEN.findall(text.lower())
-        rows.append(np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens)))
-    sizes = np.array([len(r) for r in rows])
-    words = np.concatenate([*rows, np.zeros(0, np.int64)])
-    before = np.append(0, words[:-1])[:len(words)]
+        rows.append(np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens)))
+    sizes = np.array([len(r) for r in rows], np.int64)
+    words = np.concatenate([*rows, np.zeros(0, np.uint64)])
+    before = np.append(np.uint64(0), words[:-1])[:len(words)]
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0      # a text starts after nothing
-    pairs = ((before * 0x9E3779B1 + words) * 0x85EBCA6B & 0xFFFFFFFF) >> (32 - PAIR_BITS)
-    return np.repeat(np.arange(len(texts)), sizes), words, pairs + (1 << WORD_BITS)
-
-
-def slot_counts(documents: DataFrame, text_column: str) -> DataFrame:
-    """(slot, n) over all tokens of all texts; summed within each task first."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, total = TokenIds(), np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), np.int32)
-        for batch in text_slices(batches):
-            _, words, pairs = slots(texts_of(batch.column(0)), ids)
-            total += np.bincount(np.concatenate([words, pairs]), minlength=len(total)).astype(np.int32)
-        found = np.flatnonzero(total)
-        for start in range(0, len(found), 1 << 16):
-            part = found[start:start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))],
-                                             names=["slot", "n"])
-
-    return documents.select(text_column).mapInArrow(counted, "slot int, n long")
-
-
-def fit_difference(documents: DataFrame, target: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Counts by slot, of the target in row 0 and of all documents in row 1."""
-    counts = slot_counts(target, text_column).select("slot", F.col("n").alias("target"), F.lit(0).alias("all")).unionByName(
-        slot_counts(documents, text_column).select("slot", F.lit(0).alias("target"), F.col("n").alias("all"))).groupBy(
-        "slot").agg(F.sum("target").cast("float").alias("target"), F.sum("all").cast("float").alias("all")).toArrow()
-    table = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
-    at = counts["slot"].to_numpy()
-    table[0, at], table[1, at] = counts["target"].to_numpy(), counts["all"].to_numpy()
-    return table
-
-
-def differences(texts: list[str], ids: TokenIds, table: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Mean loss difference per token of each text."""
-    owner, words, pairs = slots(texts, ids)
-    if not len(owner):
-        return np.zeros(len(texts))
+    pairs = (before ^ (before >> np.uint64(29))) * MIX + words
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * MIX
+    return np.repeat(np.arange(len(texts)), sizes), (words & ~PAIR).view(np.int64), (pairs | PAIR).view(np.int64)
+
+
+def blocks_of(documents: DataFrame) -> DataFrame:
+    """Texts with the number of their block, and each block's words and pairs with their counts.
+
+    Takes (text, id, target). A row with a `gram` is a count: `n` in all texts
+    of the block, `n_target` in those of the target. Other rows are texts.
+    """
+    id_type = dict(documents.dtypes)["id"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, block, size, seen, id_kind = TokenHashes(), TaskContext.get().partitionId() << 32, 0, [], pa.null()
+        names = ["text", "id", "target", "block", "gram", "n", "n_target"]
+
+        def counts() -> Iterator[pa.RecordBatch]:
+            found, place, n = np.unique(np.concatenate([x for x, _ in seen]), return_inverse=True, return_counts=True)
+            in_target = np.bincount(place[np.concatenate([x for _, x in seen])], minlength=len(found))
+            for start in range(0, len(found), ROWS_PER_BATCH):
+                part = slice(start, start + ROWS_PER_BATCH)
+                rows = len(found[part])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(rows, pa.string()), pa.nulls(rows, id_kind), pa.nulls(rows, pa.bool_()),
+                     pa.array(np.full(rows, block)), *(pa.array(x[part].astype(np.int64)) for x in (found, n, in_target))],
+                    names=names)
+
+        for batch in text_slices(batches, max_bytes=BLOCK_BYTES // 4):
+            id_kind = batch.column(1).type
+            owner, words, pairs = grams(texts_of(batch.column(0)), hashes)
+            target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)[owner]
+            seen.append((np.concatenate([words, pairs]), np.concatenate([target, target])))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(batch), block)), *(pa.nulls(len(batch), pa.int64()) for _ in "123")],
+                names=names)
+            size += batch.column(0).nbytes
+            if size >= BLOCK_BYTES:
+                yield from counts()
+                block, size = block + 1, 0
+                seen.clear()
+        if seen:
+            yield from counts()
+
+    return documents.select("text", "id", "target").mapInArrow(
+        cut, f"text string, id {id_type}, target boolean, block long, gram long, n long, n_target long")
+
+
+def differences(texts: list[str], target: np.ndarray, hashes: TokenHashes, known: np.ndarray, counts: np.ndarray,
+                totals: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token count and mean loss difference per token of each text.
+
+    `known` holds the sorted keys of at least all words and pairs of the
+    texts; `counts` and `totals` are those of all texts, then of the target.
+    """
+    owner, words, pairs = grams(texts, hashes)
     sizes = np.bincount(owner, minlength=len(texts))
+    if not len(owner):
+        return sizes, np.zeros(len(texts))
 
-    def own(slot: np.ndarray) -> np.ndarray:
-        _, back, n = np.unique(owner << 32 | slot, return_inverse=True, return_counts=True)
+    def own(at: np.ndarray) -> np.ndarray:
+        _, back, n = np.unique(owner << 32 | at, return_inverse=True, return_counts=True)
         return n[back]
 
+    words, pairs = np.searchsorted(known, words), np.searchsorted(known, pairs)
     own_words, own_pairs = own(words), own(pairs)
     first = np.append(True, owner[1:] != owner[:-1])
     loss = []
-    for counts, total in zip(table, totals, strict=True):
-        word = np.maximum(counts[words] - own_words, 0)
-        pair = np.maximum(counts[pairs] - own_pairs, 0)
+    for count, total, counted in zip(counts, totals, (np.ones(len(texts), bool), target), strict=True):
+        word = count[words] - own_words * counted[owner]
+        pair = count[pairs] - own_pairs * counted[owner]
         before = np.where(first, 0, np.append(0, word[:-1]))
-        chance = (word + 0.5) / (total + 0.5 * (1 << WORD_BITS))
+        chance = (word + 0.5) / (total - (sizes * counted)[owner] + 0.5 * vocabulary)
+        # A pair at the start of a text has no word before it, so only its word counts.
+        pair = np.where(first, 0, pair)
         loss.append(-np.log((pair + 2 * chance) / (before + 2) * PAIR_WEIGHT + chance * (1 - PAIR_WEIGHT)))
-    return np.bincount(owner, loss[1] - loss[0], len(texts)) / np.maximum(sizes, 1)
+    return sizes, np.bincount(owner, loss[0] - loss[1], len(texts)) / np.maximum(sizes, 1)
 
 
-def score_difference(documents: DataFrame, table: np.ndarray, id_column: str = "doc_id",
+def score_difference(documents: DataFrame, target: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, score) for every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
-    totals = table[:, :1 << WORD_BITS].sum(axis=1, dtype=np.float64)
+    """(id, n_tokens, score) for every row; `target` holds the ids of the target's documents."""
+    chosen = target.select(F.col(id_column).alias("id")).distinct().withColumn("target", F.lit(True))
+    blocks = written(blocks_of(documents.select(
+        F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id")).join(chosen, "id", "left").select(
+        "text", "id", F.coalesce("target", F.lit(False)).alias("target"))), "blocks")
+    parts = blocks.where("gram IS NOT NULL").select("block", "gram", "n", "n_target")
+    sums = written(parts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "grams")
+    size = sums.where(F.col("gram").bitwiseAND(1) == 0).agg(F.count("*"), F.sum("n"), F.sum("n_target")).first()
+    vocabulary, totals = size[0], np.array([size[1] or 0, size[2] or 0])
+    dealt = blocks.where("gram IS NULL").unionByName(
+        parts.select("block", "gram").join(sums, "gram"), allowMissingColumns=True).repartition(
+        "block").sortWithinPartitions("block", F.col("gram").isNull())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TokenIds()
+        hashes, held, found, known, counts = TokenHashes(), None, [], None, None
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(differences(texts_of(batch.column(0)), ids, shared.value, totals))],
-                names=[id_column, "score"])
-
-    return documents.select(text_column, id_column).mapInArrow(
-        scored, f"`{id_column}` {dict(documents.dtypes)[id_column]}, score double")
+            block = batch.column(3).to_numpy()
+            is_text = batch.column(4).is_null().to_numpy(zero_copy_only=False)
+            borders = np.flatnonzero((block[1:] != block[:-1]) | (is_text[1:] != is_text[:-1])) + 1
+            for start, stop in pairwise([0, *borders.tolist(), len(block)]):
+                part = batch.slice(start, stop - start)
+                if block[start] != held:
+                    held, found, known = block[start], [np.zeros((3, 0), np.int64)], None
+                if not is_text[start]:
+                    found.append(np.stack([x.to_numpy() for x in part.columns[4:]]))
+                    continue
+                if known is None:
+                    table = np.concatenate(found, axis=1)
+                    table = table[:, table[0].argsort()]
+                    known, counts, found = table[0], table[1:], []
+                sizes, score = differences(
+                    texts_of(part.column(0)), part.column(2).to_numpy(zero_copy_only=False).astype(bool), hashes, known,
+                    counts, totals, vocabulary)
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(sizes), pa.array(score)],
+                                                 names=[id_column, "n_tokens", "score"])
+
+    return dealt.mapInArrow(scored, f"`{id_column}` {dict(documents.dtypes)[id_column]}, n_tokens long, score double")

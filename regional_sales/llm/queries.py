@@ -13,7 +13,7 @@ from .common import table
 from .exact_dedup import exact_groups
 from .license_scan import scan_licenses
 from .line_rules import line_rules, with_verdict
-from .lm_difference import fit_difference, score_difference
+from .lm_difference import score_difference
 from .near_dedup import near_groups
 from .packing import pack
 from .pieces import encode_pieces
@@ -80,9 +80,7 @@ def weak_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_difference(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like the documents labelled good than like the whole corpus."""
-    documents = table(spark, folder, "documents")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return score_difference(documents, fit_difference(documents, documents.join(good, "doc_id", "left_semi")))
+    return score_difference(table(spark, folder, "documents"), table(spark, folder, "labels").where("quality = 1"))
 
 
 def pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,14 +131,35 @@ def test_licenses(spark):
     assert (found[3].n_words, found[4].labels, found[4].score) == (0, "", 0)
 
 
+def test_loss_difference_matches_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(lm_difference, "BLOCK_BYTES", 400)
+    target = docs.where("doc_id % 3 = 1").select("doc_id")
+    found = by_id(lm_difference.score_difference(docs, target))
+    texts = [*enumerate(odd_texts()), (8, odd_texts()[8]), (None, "lost")]
+    split = [(i, re.findall(r"\w+|[^\w\s]+", (text or "").lower())) for i, text in texts]
+    size = len({word for _, tokens in split for word in tokens})
+    for number, (i, tokens) in enumerate(split[:40]):
+        if i in (8, 10):        # repeated row; long text
+            continue
+        loss = []
+        for chosen in (lambda _: True, lambda x: x is not None and x % 3 == 1):
+            others = [x for k, (j, x) in enumerate(split) if k != number and chosen(j)]
+            one, two = Counter(w for x in others for w in x), Counter(p for x in others for p in zip(x, x[1:], strict=False))
+            chance = [(one[w] + 0.5) / (one.total() + 0.5 * size) for w in tokens]
+            before = [None, *tokens[:-1]]
+            loss.append([-np.log((two[b, w] + 2 * c) / (one[b] + 2) / 2 + c / 2)
+                         for b, w, c in zip(before, tokens, chance, strict=False)])
+        assert found[i].n_tokens == len(tokens)
+        assert found[i].score == pytest.approx(np.mean(np.subtract(*loss)) if tokens else 0, abs=1e-9)
+
+
 def test_classifiers_on_held_out_labels(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{x}.parquet") for x in ("documents", "labels"))
     model = toxicity.fit_toxicity(documents, labels.where("doc_id % 4 <> 0"))
     weights = weak_quality.fit_quality(documents)
-    table = lm_difference.fit_difference(documents, documents.join(labels.where("quality = 1"), "doc_id", "left_semi"))
     scores = {"toxic": toxicity.score_toxicity(documents, model).where("doc_id % 4 = 0"),
               "quality": weak_quality.score_quality(documents, weights)}
-    cases = [*scores.items(), ("quality", lm_difference.score_difference(documents, table))]
+    cases = [*scores.items(), ("quality", lm_difference.score_difference(documents, labels.where("quality = 1")))]
     for label, scored in cases:
         found = scored.join(labels, "doc_id").select("score", label).toPandas()
         ranks, yes = found["score"].rank(), found[label] == 1
@@ -152,7 +173,7 @@ def test_empty_tables(spark):
                packing.pack(empty, VOCABULARY), license_scan.scan_licenses(empty),
                toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)),
                weak_quality.score_quality(empty, weak_quality.fit_quality(empty)),
-               lm_difference.score_difference(empty, lm_difference.fit_difference(empty, empty))]
+               lm_difference.score_difference(empty, empty)]
     assert [x.count() for x in results] == [0] * len(results)
 
 
