@@ -11,9 +11,11 @@ so a document does not look familiar because it was counted.
 
 The counts grow with the corpus and are never held in one place. Texts are cut
 into blocks of about `BLOCK_BYTES`. Each block lists its different words and
-pairs, Spark sums these over all blocks and returns to each block the sums of
-its own list, with which its texts are scored. A frequent word thus costs one
-row per block, and a task holds the list of one block.
+pairs in order of their hashes, cut into ranges. Spark brings the lists of a
+range together, and each list gets the sums over all lists back, in its own
+order. The block then finds the counts of its words by their place alone. A
+frequent word costs one entry per block. Hashes have 48 bits, so one in some
+ten thousand pairs is confused with another once there are 10**10 of them.
 
 Null and empty texts have no tokens and score 0. Repeated rows get equal
 scores, and each is counted.
@@ -32,11 +34,13 @@ from pyspark.sql import functions as F
 
 from .common import text_slices, texts_of, written
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+RANGE_BYTES = 16 << 20      # text per range of hashes
+MIN_RANGE_BITS = 5
 PAIR_WEIGHT = 0.5
 MAX_CACHED = 200_000
-ROWS_PER_BATCH = 1 << 16
-PAIR = np.uint64(1)         # the lowest bit tells pairs from words
+PAIR = np.uint64(1 << 16)   # the lowest bit that is kept tells pairs from words
+KEPT = np.uint64(2**64 - 2**16)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -63,31 +67,44 @@ def grams(texts: list[str], hashes: TokenHashes) -> tuple[np.ndarray, np.ndarray
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0      # a text starts after nothing
     pairs = (before ^ (before >> np.uint64(29))) * MIX + words
     pairs = (pairs ^ (pairs >> np.uint64(32))) * MIX
-    return np.repeat(np.arange(len(texts)), sizes), (words & ~PAIR).view(np.int64), (pairs | PAIR).view(np.int64)
+    return np.repeat(np.arange(len(texts)), sizes), words & KEPT & ~PAIR, pairs & KEPT | PAIR
 
 
-def blocks_of(documents: DataFrame) -> DataFrame:
-    """Texts with the number of their block, and each block's words and pairs with their counts.
+def packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each key."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
-    Takes (text, id, target). A row with a `gram` is a count: `n` in all texts
-    of the block, `n_target` in those of the target. Other rows are texts.
+
+def unpacked(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return keys.reshape(-1).view("<u8")
+
+
+def blocks_of(documents: DataFrame, range_bits: int) -> DataFrame:
+    """The texts (text, id, target) with the number of their block, and the lists of each block.
+
+    A list has a `range`, the `keys` of its words and pairs, and how often
+    they stand in all texts of the block (`n`) and in the target's (`n_target`).
     """
     id_type = dict(documents.dtypes)["id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, block, size, seen, id_kind = TokenHashes(), TaskContext.get().partitionId() << 32, 0, [], pa.null()
-        names = ["text", "id", "target", "block", "gram", "n", "n_target"]
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            found, place, n = np.unique(np.concatenate([x for x, _ in seen]), return_inverse=True, return_counts=True)
-            in_target = np.bincount(place[np.concatenate([x for _, x in seen])], minlength=len(found))
-            for start in range(0, len(found), ROWS_PER_BATCH):
-                part = slice(start, start + ROWS_PER_BATCH)
-                rows = len(found[part])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(rows, pa.string()), pa.nulls(rows, id_kind), pa.nulls(rows, pa.bool_()),
-                     pa.array(np.full(rows, block)), *(pa.array(x[part].astype(np.int64)) for x in (found, n, in_target))],
-                    names=names)
+        names = ["text", "id", "target", "block", "range", "keys", "n", "n_target"]
+
+        def lists() -> pa.RecordBatch:
+            keys, place, n = np.unique(np.concatenate([x for x, _ in seen]), return_inverse=True, return_counts=True)
+            in_target = np.bincount(place[np.concatenate([x for _, x in seen])], minlength=len(keys))
+            ranges = (keys >> np.uint64(64 - range_bits)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+            parts = [slice(a, b) for a, b in pairwise([*starts.tolist(), len(keys)])]
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(len(parts), pa.string()), pa.nulls(len(parts), id_kind), pa.nulls(len(parts), pa.bool_()),
+                 pa.array(np.full(len(parts), block)), pa.array(ranges[starts]),
+                 pa.array([packed(keys[x]) for x in parts], pa.binary()),
+                 *(pa.array([c[x].astype("<i8").tobytes() for x in parts], pa.binary()) for c in (n, in_target))],
+                names=names)
 
         for batch in text_slices(batches, max_bytes=BLOCK_BYTES // 4):
             id_kind = batch.column(1).type
@@ -95,26 +112,49 @@ def blocks_of(documents: DataFrame) -> DataFrame:
             target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)[owner]
             seen.append((np.concatenate([words, pairs]), np.concatenate([target, target])))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(batch), block)), *(pa.nulls(len(batch), pa.int64()) for _ in "123")],
-                names=names)
+                [*batch.columns, pa.array(np.full(len(batch), block)), pa.nulls(len(batch), pa.int64()),
+                 *(pa.nulls(len(batch), pa.binary()) for _ in range(3))], names=names)
             size += batch.column(0).nbytes
             if size >= BLOCK_BYTES:
-                yield from counts()
+                yield lists()
                 block, size = block + 1, 0
                 seen.clear()
         if seen:
-            yield from counts()
+            yield lists()
 
     return documents.select("text", "id", "target").mapInArrow(
-        cut, f"text string, id {id_type}, target boolean, block long, gram long, n long, n_target long")
+        cut, f"text string, id {id_type}, target boolean, block long, range long, keys binary, n binary, n_target binary")
 
 
-def differences(texts: list[str], target: np.ndarray, hashes: TokenHashes, known: np.ndarray, counts: np.ndarray,
-                totals: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token count and mean loss difference per token of each text.
+def summed(lists: pa.Table) -> pa.Table:
+    """The lists of one range, with counts summed over all of them.
 
-    `known` holds the sorted keys of at least all words and pairs of the
-    texts; `counts` and `totals` are those of all texts, then of the target.
+    One more row, without a block, holds how many different words the range
+    has and how often they stand in all texts and in the target.
+    """
+    keys = [unpacked(x) for x in lists["keys"].to_pylist()]
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    borders = np.cumsum([len(x) for x in keys])[:-1]
+    is_word = found & PAIR == 0
+    columns, words = [], [int(is_word.sum())]
+    for name in ("n", "n_target"):
+        own = np.frombuffer(b"".join(lists[name].to_pylist()), "<i8")
+        total = np.bincount(place, own, len(found)).astype("<i8")
+        columns.append([*(x.tobytes() for x in np.split(total[place], borders)), None])
+        words.append(int(total[is_word].sum()))
+    return pa.table({
+        "block": pa.array([*lists["block"].to_pylist(), None], pa.int64()),
+        "range": pa.array([*lists["range"].to_pylist(), None], pa.int64()),
+        "n": pa.array(columns[0], pa.binary()), "n_target": pa.array(columns[1], pa.binary()),
+        "words": pa.array([*[None] * len(keys), words], pa.list_(pa.int64()))})
+
+
+def differences(texts: list[str], target: np.ndarray, hashes: TokenHashes, counts: np.ndarray, totals: np.ndarray,
+                vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token count and mean loss difference per token of each text of a block.
+
+    `counts` has a column for each different key of the block, in order;
+    its rows, like `totals`, are those of all texts, then of the target.
     """
     owner, words, pairs = grams(texts, hashes)
     sizes = np.bincount(owner, minlength=len(texts))
@@ -125,57 +165,60 @@ def differences(texts: list[str], target: np.ndarray, hashes: TokenHashes, known
         _, back, n = np.unique(owner << 32 | at, return_inverse=True, return_counts=True)
         return n[back]
 
-    words, pairs = np.searchsorted(known, words), np.searchsorted(known, pairs)
+    words, pairs = np.split(np.unique(np.concatenate([words, pairs]), return_inverse=True)[1], 2)
     own_words, own_pairs = own(words), own(pairs)
     first = np.append(True, owner[1:] != owner[:-1])
-    loss = []
-    for count, total, counted in zip(counts, totals, (np.ones(len(texts), bool), target), strict=True):
+    loss = np.zeros(len(owner))
+    for count, total, counted, sign in zip(counts, totals, (np.ones(len(texts), bool), target), (1, -1), strict=True):
         word = count[words] - own_words * counted[owner]
-        pair = count[pairs] - own_pairs * counted[owner]
+        # A pair at the start of a text has no word before it, so only its word counts.
+        pair = np.where(first, 0, count[pairs] - own_pairs * counted[owner])
         before = np.where(first, 0, np.append(0, word[:-1]))
         chance = (word + 0.5) / (total - (sizes * counted)[owner] + 0.5 * vocabulary)
-        # A pair at the start of a text has no word before it, so only its word counts.
-        pair = np.where(first, 0, pair)
-        loss.append(-np.log((pair + 2 * chance) / (before + 2) * PAIR_WEIGHT + chance * (1 - PAIR_WEIGHT)))
-    return sizes, np.bincount(owner, loss[0] - loss[1], len(texts)) / np.maximum(sizes, 1)
+        loss -= sign * np.log((pair + 2 * chance) / (before + 2) * PAIR_WEIGHT + chance * (1 - PAIR_WEIGHT))
+    return sizes, np.bincount(owner, loss, len(texts)) / np.maximum(sizes, 1)
 
 
 def score_difference(documents: DataFrame, target: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(id, n_tokens, score) for every row; `target` holds the ids of the target's documents."""
     chosen = target.select(F.col(id_column).alias("id")).distinct().withColumn("target", F.lit(True))
+    size = documents.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
+    range_bits = max(MIN_RANGE_BITS, (size // RANGE_BYTES).bit_length())
     blocks = written(blocks_of(documents.select(
         F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id")).join(chosen, "id", "left").select(
-        "text", "id", F.coalesce("target", F.lit(False)).alias("target"))), "blocks")
-    parts = blocks.where("gram IS NOT NULL").select("block", "gram", "n", "n_target")
-    sums = written(parts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "grams")
-    size = sums.where(F.col("gram").bitwiseAND(1) == 0).agg(F.count("*"), F.sum("n"), F.sum("n_target")).first()
-    vocabulary, totals = size[0], np.array([size[1] or 0, size[2] or 0])
-    dealt = blocks.where("gram IS NULL").unionByName(
-        parts.select("block", "gram").join(sums, "gram"), allowMissingColumns=True).repartition(
-        "block").sortWithinPartitions("block", F.col("gram").isNull())
+        "text", "id", F.coalesce("target", F.lit(False)).alias("target")), range_bits), "blocks")
+    sums = written(blocks.where("range IS NOT NULL").select("block", "range", "keys", "n", "n_target").groupBy(
+        "range").applyInArrow(summed, "block long, range long, n binary, n_target binary, words array<long>"), "sums")
+    vocabulary, *totals = (x or 0 for x in sums.where("block IS NULL").agg(
+        *(F.sum(F.col("words")[k]) for k in range(3))).first())
+    dealt = blocks.where("range IS NULL").drop("keys").unionByName(
+        sums.where("block IS NOT NULL").drop("words"), allowMissingColumns=True).repartition(
+        "block").sortWithinPartitions("block", F.col("range").asc_nulls_last())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, found, known, counts = TokenHashes(), None, [], None, None
-        for batch in text_slices(batches):
-            block = batch.column(3).to_numpy()
-            is_text = batch.column(4).is_null().to_numpy(zero_copy_only=False)
-            borders = np.flatnonzero((block[1:] != block[:-1]) | (is_text[1:] != is_text[:-1])) + 1
-            for start, stop in pairwise([0, *borders.tolist(), len(block)]):
-                part = batch.slice(start, stop - start)
-                if block[start] != held:
-                    held, found, known = block[start], [np.zeros((3, 0), np.int64)], None
-                if not is_text[start]:
-                    found.append(np.stack([x.to_numpy() for x in part.columns[4:]]))
-                    continue
-                if known is None:
-                    table = np.concatenate(found, axis=1)
-                    table = table[:, table[0].argsort()]
-                    known, counts, found = table[0], table[1:], []
-                sizes, score = differences(
-                    texts_of(part.column(0)), part.column(2).to_numpy(zero_copy_only=False).astype(bool), hashes, known,
-                    counts, totals, vocabulary)
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(sizes), pa.array(score)],
-                                                 names=[id_column, "n_tokens", "score"])
+        hashes, held, parts = TokenHashes(), None, []
+
+        def block_scores() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            lists = rows.filter(rows["range"].is_valid())
+            texts = rows.filter(rows["range"].is_null())
+            counts = [np.frombuffer(b"".join(lists[x].to_pylist()), "<i8") for x in ("n", "n_target")]
+            sizes, score = differences(texts_of(texts["text"]), texts["target"].to_numpy().astype(bool), hashes, counts,
+                                       totals, vocabulary)
+            return pa.RecordBatch.from_arrays([texts["id"].combine_chunks(), pa.array(sizes), pa.array(score)],
+                                              names=[id_column, "n_tokens", "score"])
+
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            borders = np.flatnonzero(block[1:] != block[:-1]) + 1
+            for start, stop in pairwise([0, *borders.tolist(), len(block)] if len(block) else []):
+                if parts and block[start] != held:
+                    yield block_scores()
+                    parts.clear()
+                held = block[start]
+                parts.append(batch.slice(start, stop - start))
+        if parts:
+            yield block_scores()
 
     return dealt.mapInArrow(scored, f"`{id_column}` {dict(documents.dtypes)[id_column]}, n_tokens long, score double")
