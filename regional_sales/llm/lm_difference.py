@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_dimension
 from .common import text_slices, texts_of, written
 
 BLOCK_BYTES = 8 << 20
@@ -185,8 +186,8 @@ def score_difference(documents: DataFrame, target: DataFrame, id_column: str = "
     chosen = target.select(F.col(id_column).alias("id")).distinct().withColumn("target", F.lit(True))
     size = documents.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
     range_bits = max(MIN_RANGE_BITS, (size // RANGE_BYTES).bit_length())
-    blocks = written(blocks_of(documents.select(
-        F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id")).join(chosen, "id", "left").select(
+    texts = documents.select(F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id"))
+    blocks = written(blocks_of(join_dimension(texts, chosen, ["id"]).select(
         "text", "id", F.coalesce("target", F.lit(False)).alias("target")), range_bits), "blocks")
     sums = written(blocks.where("range IS NOT NULL").select("block", "range", "keys", "n", "n_target").groupBy(
         "range").applyInArrow(summed, "block long, range long, n binary, n_target binary, words array<long>"), "sums")
