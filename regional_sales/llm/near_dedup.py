@@ -15,6 +15,14 @@ and one drawn by hash, which differs from band to band. A bucket thus yields
 links in proportion to its size, never all its pairs. A link counts if the
 true multiset overlap is high enough, and linked texts form a class.
 
+Texts of one bucket can be alike without being like a pivot, such as form
+letters with a few filled-in slots. Where a bucket still holds texts of several
+classes, these are searched for all remaining links by their rarest shingles:
+two texts that are alike must share one of the first few, in any order common
+to all texts. Of the smaller text a ninth is enough (at a similarity of 0.8). If
+texts differ in more than that, passages common to all are never looked up; if
+in less, they are like every pivot.
+
 Equal texts are one node, so copies cost nothing after the signatures. A
 text of fewer than five words is one shingle, and texts without words (null
 or empty ones too) are alike. Nodes are 64-bit text hashes.
@@ -37,6 +45,7 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4
 GROUP_ROWS = 256
+RARITY_SLOTS = 1 << 18
 WORD = re.compile(r"\w+")
 M1, M2, M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -122,12 +131,16 @@ def band_keys(documents: DataFrame, text_column: str) -> DataFrame:
         signed, "node long, keys array<long>").groupBy("node").agg(F.first("keys").alias("keys"))
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """(node, pivot): every text beside the pivots of the buckets it is in."""
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """(key, node, size, drawn) for each text of every bucket with company; `drawn` is a pivot."""
     members = signed.select("node", F.explode("keys").alias("key"))
     buckets = members.groupBy("key").agg(
         F.count("*").alias("size"), F.max_by("node", F.xxhash64("node", "key")).alias("drawn")).where("size > 1")
-    members = written(members.join(buckets, "key"), "buckets")
+    return members.join(buckets, "key")
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """(node, pivot): every text beside the pivots of the buckets it is in."""
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     central = members.join(company, "node").groupBy("key").agg(
         F.max_by("node", F.struct("company", "node")).alias("central"))
@@ -169,6 +182,77 @@ def verified_links(documents: DataFrame, links: DataFrame, text_column: str, sim
     return dealt.select("text", "node", "pivot", "role").mapInArrow(compared, "node long, pivot long")
 
 
+def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, root) of the texts in buckets of three or more that hold several classes."""
+    rooted = members.where("size > 2").join(classes, "node", "left").select(
+        "key", "node", F.coalesce("root", "node").alias("root"))
+    mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(mixed_keys, "key", "left_semi").select("node", "root").distinct()
+
+
+def numbered(found: np.ndarray) -> np.ndarray:
+    """A multiset of hashes as a set: the n-th of equal hashes gets a hash of its own."""
+    found = np.sort(found)
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    nth = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found))))
+    return mixed(found + M1 * nth.astype(np.uint64))
+
+
+def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """(node, root, size, shingle, place, leads) for the rarest shingles of each text (text, node, root).
+
+    A text needs these to meet smaller texts that are like it, and those that
+    lead to meet larger ones.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in text_slices(batches):
+            for text in texts_of(batch.column(0)):
+                total += np.bincount((numbered(shingles(text)) % np.uint64(RARITY_SLOTS)).astype(np.int64),
+                                     minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    known = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(RARITY_SLOTS, np.int64)
+    rarity[known["slot"].to_numpy()] = known["n"].to_numpy()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            chosen, sizes = [], []
+            for text in texts_of(batch.column(0)):
+                found = numbered(shingles(text))
+                order = np.lexsort((found, rarity[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
+                chosen.append(found[order[:len(found) - int(np.ceil(similarity * len(found) - 1e-6)) + 1]])
+                sizes.append(len(found))
+            lengths, sizes = np.array([len(x) for x in chosen]), np.array(sizes)
+            place = np.concatenate([np.arange(n) for n in lengths])
+            leading = sizes - np.ceil(2 * similarity / (1 + similarity) * sizes - 1e-6) + 1
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.repeat(c.to_numpy(), lengths)) for c in batch.columns[1:]),
+                 pa.array(np.repeat(sizes, lengths)), pa.array(np.concatenate(chosen).view(np.int64)), pa.array(place),
+                 pa.array(place < np.repeat(leading, lengths))],
+                names=["node", "root", "size", "shingle", "place", "leads"])
+
+    return texts.select("text", "node", "root").mapInArrow(
+        first, "node long, root long, size long, shingle long, place long, leads boolean")
+
+
+def remaining_links(documents: DataFrame, open_nodes: DataFrame, text_column: str, similarity: float) -> DataFrame:
+    """(node, pivot): all pairs of texts of different classes that can be alike by their sizes and rarest shingles."""
+    texts = written(documents.select(
+        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), node_of(text_column).alias("node")).join(
+        open_nodes, "node").groupBy("node", "root").agg(F.first("text").alias("text")), "unsettled")
+    rare = written(rare_shingles(texts, similarity), "rare-shingles")
+    small, large = rare.where("leads").alias("a"), rare.alias("b")
+    needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return small.join(large, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & (
+        F.struct("a.size", "a.node") < F.struct("b.size", "b.node")) & (
+        F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)).select(
+        F.col("a.node").alias("node"), F.col("b.node").alias("pivot")).distinct()
+
+
 def near_groups(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """One row per document: id, `class_id` (its largest id), `class_size`, `n_links` and `kept`.
@@ -176,11 +260,18 @@ def near_groups(documents: DataFrame, similarity: float = SIMILARITY, id_column:
     `n_links` counts the verified links of the document's text. The document
     with the largest id stays; of repeated rows with that id, one does.
     """
-    links = written(verified_links(documents, candidate_links(written(band_keys(documents, text_column), "bands")),
-                                   text_column, similarity), "links")
+    members = written(shared_buckets(written(band_keys(documents, text_column), "bands")), "buckets")
+    links = written(verified_links(documents, candidate_links(members), text_column, similarity), "links")
+    classes = components(links, "node", "pivot")
+    open_nodes = written(unsettled(members, classes), "open")
+    if not open_nodes.isEmpty():
+        more = written(verified_links(documents, remaining_links(documents, open_nodes, text_column, similarity),
+                                      text_column, similarity), "more-links")
+        links = links.unionByName(more)
+        classes = components(more.unionByName(classes.select("node", F.col("root").alias("pivot"))), "node", "pivot")
     degrees = links.select(F.explode(F.array("node", "pivot")).alias("node")).groupBy("node").agg(
         F.count("*").alias("n_links"))
-    known = components(links, "node", "pivot").join(degrees, "node")
+    known = classes.join(degrees, "node")
     rows = written(documents.select(F.col(id_column).alias("id"), node_of(text_column).alias("node"),
                                     F.monotonically_increasing_id().alias("row")).join(known, "node", "left").select(
         "id", "node", "row", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),

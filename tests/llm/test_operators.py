@@ -92,6 +92,24 @@ def test_near_groups(docs):
     assert near_dedup.drop_near_copies(docs).where("doc_id in (7, 8, 9)").count() == 1
 
 
+def test_form_letters_match_brute_force(spark):
+    rng = random.Random(7)
+    fixed = [words(rng, 24) for _ in range(5)]
+    values = [[words(rng, 3) for _ in range(40)] for _ in range(4)]
+    texts = [" ".join(x for k in range(5) for x in (fixed[k], *(rng.choice(v) for v in values[k:k + 1])))
+             for _ in range(1200)]
+    sets = [set(near_dedup.shingles(x).tolist()) for x in texts]
+    group = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            shared = len(one & sets[j])
+            if group[i] != group[j] and shared >= near_dedup.SIMILARITY * (len(one) + len(sets[j]) - shared):
+                group = [group[i] if x == group[j] else x for x in group]
+    largest = {x: i for i, x in enumerate(group)}
+    found = by_id(near_dedup.near_groups(spark.createDataFrame([(i, x, "", "", 0) for i, x in enumerate(texts)], SCHEMA)))
+    assert [found[i].class_id for i in range(len(texts))] == [largest[x] for x in group]
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     rows = packing.pack(docs.where("doc_id <> 8"), VOCABULARY).collect()
