@@ -2,6 +2,7 @@
 
 Each module holds one operator over a table of documents: `toxicity`,
 `line_rules`, `exact_dedup`, `near_dedup`, `packing`, `token_counts`,
-`pieces`, `weak_quality`, `lm_difference` and `license_scan`. `queries`
+`pieces`, `weak_quality`, `lm_difference`, `license_scan`,
+`source_divergence`, `disclosure` and `token_alignment`. `queries`
 applies each of them to a whole folder of tables.
 """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
+from .disclosure import KINDS, TERM, find_disclosures, listed
 from .exact_dedup import exact_groups
 from .license_scan import scan_licenses
 from .line_rules import line_rules, with_verdict
@@ -17,6 +18,8 @@ from .lm_difference import score_difference
 from .near_dedup import near_groups
 from .packing import pack
 from .pieces import encode_pieces
+from .source_divergence import source_divergence
+from .token_alignment import align_tokens
 from .token_counts import token_counts
 from .toxicity import fit_toxicity, score_toxicity
 from .weak_quality import fit_quality, score_quality
@@ -86,3 +89,21 @@ def lm_difference(spark: SparkSession, folder: str) -> DataFrame:
 def pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms each source prefers; a row per source and item."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def disclosures(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document by kind, and where it and the words that give it away stand."""
+    found = find_disclosures(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    base = listed(F.filter("spans", lambda x: x["kind"] != TERM))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    return align_tokens(table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))

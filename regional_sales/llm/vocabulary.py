@@ -1,13 +1,19 @@
 """A byte-level BPE vocabulary read from the JSON file of a tokenizer."""
 
 import json
+import re
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import tiktoken
 
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# A long run of white space up to its last character, which may belong to the word behind it.
+SPACES = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_GAP = re.compile(f"{SPACES}{{20000,}}(?={SPACES}[^{SPACES[1:]})")
+
 
 @dataclass(frozen=True)
 class ByteVocabulary:
@@ -39,3 +45,15 @@ def encoder(path: str) -> tiktoken.Encoding:
     vocabulary = load_vocabulary(path)
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks,
                              special_tokens=vocabulary.specials)
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str, specials: str | frozenset = frozenset()) -> np.ndarray:
+    """Ids of a text; strings of special tokens are plain text unless `specials` allows them.
+
+    The splitter runs out of stack within very long runs of white space, so a
+    text is cut behind those, where tokens end anyway.
+    """
+    cuts = [0, *(gap.end() for gap in LONG_GAP.finditer(text)), len(text)] if len(text) > 20_000 else [0, len(text)]
+    parts = [encoding.encode_to_numpy(text[start:end], allowed_special=specials, disallowed_special=())
+             for start, end in zip(cuts, cuts[1:], strict=False)]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
