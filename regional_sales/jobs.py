@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .functions import amounts, names, periods
 from .functions.chart import axis_label as exact_label
 from .functions.chart import cell_value as cell_number
-from .operators import crawl, dimensions, extract, frames, reshape, revisions, rollups
+from .operators import crawl, dimensions, extract, frames, history, reshape, revisions, rollups, summaries
 from .operators.joins import join_dimension, materialize
 from .plans import facts as facts_plan
 from .plans import ingest, reports
@@ -360,6 +360,61 @@ def revised_figures(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_sales")
 
 
+def _current(t: Tables, name: str) -> DataFrame:
+    """Facts of each location's latest fetch, for a job that derives something from them."""
+    return facts_plan.clean_sales(_merged(t, name), _lookup(t))
+
+
+def sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State totals as they were known on every day with a fetch, before later fetches revised them."""
+    rows = crawl.dedupe_rows(union_all(spark, data_dir).where(F.col("location_id") != TOTAL))
+    return history.sales_as_known(_write_read(rows, job_dir(spark, "sales_as_known", data_dir) + "/rows"))
+
+
+def location_sales_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, middle and high annual sales per location by industry, for each year and over all years.
+
+    One summary per label and year is stored; all years together come from those.
+    """
+    t = Tables(spark, data_dir)
+    yearly = _write_read(summaries.sales_summaries(_current(t, "location_sales_spread")),
+                         job_dir(spark, "location_sales_spread", data_dir) + "/summaries")
+    return summaries.spread(frames.union_all(yearly, summaries.combine_years(yearly)))
+
+
+def reporting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many locations reported sales in an industry over any span of quarters.
+
+    One summary per label and quarter is stored; every span is counted from those.
+    """
+    t = Tables(spark, data_dir)
+    quarterly = _write_read(summaries.location_summaries(_current(t, "reporting_locations")),
+                            job_dir(spark, "reporting_locations", data_dir) + "/summaries")
+    dates = sorted(row.date for row in quarterly.select("date").distinct().collect())     # one for each quarter
+    return summaries.locations_in_spans(quarterly, dates)
+
+
+def trailing_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the last twelve months by county and industry, at every quarter."""
+    return rollups.trailing_year(_current(Tables(spark, data_dir), "trailing_year_sales"))
+
+
+def totals_at_every_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals from single locations and codes up to everything, in one table."""
+    return rollups.totals_at_every_level(_current(Tables(spark, data_dir), "totals_at_every_level"))
+
+
+def largest_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest industries of each county in each year."""
+    return rollups.largest_industries(rollups.county_group_annual(_current(Tables(spark, data_dir), "largest_industries")))
+
+
+def county_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much larger an industry's share of sales is in a county than in its state."""
+    return rollups.specialization(rollups.county_group_annual(
+        _current(Tables(spark, data_dir), "county_specialization")))
+
+
 def facts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = _landed_page_rows(t, "facts_from_pages")

@@ -119,3 +119,70 @@ def reconcile_totals(annual: DataFrame, quarterly: DataFrame, industry: DataFram
         "state", F.col("year").cast("int"), "annual_sales", "quarterly_sales",
         F.coalesce("n_quarters", F.lit(0)).alias("n_quarters"), "industry_sales",
         (F.col("annual_sales") - F.col("quarterly_sales")).alias("quarter_gap"))
+
+
+def trailing_year(facts: DataFrame) -> DataFrame:
+    """Quarterly sales by county and label beside the total of the last four calendar quarters.
+
+    The window goes by date, so an absent quarter never pulls in an older one;
+    `n_quarters` tells how many quarters the total covers.
+    """
+    keys = ["state", "county_name", "short_names"]
+    quarters = rollup_sales(facts, "Q", [*keys, "date"], measures=["sales"])
+    month = F.year("date") * 12 + F.month("date")
+    year = Window.partitionBy(*keys).orderBy(month).rangeBetween(-9, 0)
+    return quarters.select(*keys, "date", "sales", F.sum("sales").over(year).alias("trailing_sales"),
+                           F.count("*").over(year).cast("int").alias("n_quarters"))
+
+
+def totals_at_every_level(facts: DataFrame) -> DataFrame:
+    """Totals of every pair of a geographic and an industry level, in one table.
+
+    The facts are read and summed once to the finest level; all levels come
+    from those sums. `geo_level` and `industry_level` tell a total from an
+    unknown county, label or code, which forms a group of its own.
+    """
+    period, places, industries = ["datetyp", "date"], ["state", "county_name", "location_id"], ["short_names", "naics"]
+    geo_levels, industry_levels = ["all", "state", "county", "location"], ["all", "label", "code"]
+    finest = drop_null_keys(facts, period).groupBy(*period, *places, *industries).agg(
+        *[F.sum(m).cast("long").alias(m) for m in MEASURES])
+    sets = [[*period, *places[:i], *industries[:j]] for i in range(len(geo_levels)) for j in range(len(industry_levels))]
+
+    def level(names: Sequence[str], columns: Sequence[str]) -> F.Column:
+        """The name at the place that the number of grouped columns gives."""
+        return F.get(F.array(*map(F.lit, names)), sum((1 - F.grouping(c).cast("int") for c in columns), F.lit(0)))
+
+    return finest.groupingSets(sets, *period, *places, *industries).agg(
+        level(geo_levels, places).alias("geo_level"), level(industry_levels, industries).alias("industry_level"),
+        *[F.sum(m).cast("long").alias(m) for m in MEASURES]).select(
+        "geo_level", "industry_level", *period, *places, *industries, *MEASURES)
+
+
+def largest_industries(rollup: DataFrame, top: int = 5) -> DataFrame:
+    """The labels with the largest sales of each county and year, equal sales by name.
+
+    Only `top` rows of a group leave each task before they meet.
+    """
+    ranks = Window.partitionBy("state", "county_name", "date").orderBy(F.desc("sales"), "short_names")
+    return rollup.dropna(subset=["sales"]).withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= top).select(
+        "state", "county_name", "date", "rank", "short_names", "sales")
+
+
+def specialization(rollup: DataFrame) -> DataFrame:
+    """Each label's share of its county's sales, its share in the whole state, and how the two compare.
+
+    A share of a total that is zero or negative is null.
+    """
+    def total(*keys: str) -> F.Column:
+        return F.sum("sales").over(Window.partitionBy(*keys))
+
+    def part(value: F.Column, whole: F.Column) -> F.Column:
+        return F.when(whole > 0, value / whole)
+
+    totals = rollup.select("state", "county_name", "short_names", "date", "sales",
+                           total("state", "date", "county_name").alias("county_sales"),
+                           total("state", "date", "short_names").alias("label_sales"), total("state", "date").alias("state_sales"))
+    shares = totals.select("state", "county_name", "short_names", "date", "sales",
+                           part(F.col("sales"), F.col("county_sales")).alias("share"),
+                           part(F.col("label_sales"), F.col("state_sales")).alias("state_share"))
+    return shares.withColumn("quotient", part(F.col("share"), F.col("state_share")))

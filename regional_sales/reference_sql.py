@@ -474,3 +474,66 @@ ORACLE_SQL["refetch_requests"] = f"""WITH {OPTIONS_CTE}, {PAGES_CTE}, {_MANIFEST
                 ELSE 'missing' END AS status
     FROM manifest m LEFT JOIN page_state p ON p.state = m.state AND p.location_id = m.location_id
     WHERE NOT coalesce(p.any_ok, false)"""
+
+_CURRENT = f"WITH {PAGES_CTE}, {LOOKUP_CTE}, {_MERGED_REL}, {facts_cte('latest')}"
+
+# Every level groups by its own columns and those above it.
+_GEO_LEVELS = {"all": [], "state": ["state"], "county": ["state", "county_name"],
+               "location": ["state", "county_name", "location_id"]}
+_INDUSTRY_LEVELS = {"all": [], "label": ["short_names"], "code": ["short_names", "naics"]}
+
+
+def _level(geo: str, industry: str) -> str:
+    keys = ["datetyp", "date", *_GEO_LEVELS[geo], *_INDUSTRY_LEVELS[industry]]
+    shown = [c if c in keys else f"NULL AS {c}" for c in ("state", "county_name", "location_id", "short_names", "naics")]
+    return (f"SELECT '{geo}' AS geo_level, '{industry}' AS industry_level, datetyp, date, {', '.join(shown)}, "
+            "CAST(sum(sales) AS BIGINT) AS sales, CAST(sum(units) AS BIGINT) AS units FROM facts "
+            f"WHERE datetyp IS NOT NULL AND date IS NOT NULL GROUP BY {', '.join(keys)}")
+
+
+ORACLE_SQL |= {
+    "sales_as_known": f"""WITH {PAGES_CTE}, {_MERGED_REL},
+        known_rows AS (
+          SELECT DISTINCT * FROM both_rows WHERE location_id <> 'Statewide'
+        ), days AS (SELECT DISTINCT state, CAST(fetched_at AS DATE) AS known_on FROM known_rows),
+        counting AS (
+          SELECT d.state, d.known_on, r.location_id, max(r.fetched_at) AS fetched_at
+          FROM days d JOIN (SELECT DISTINCT state, location_id, fetched_at FROM known_rows) r
+            ON r.state = d.state AND CAST(r.fetched_at AS DATE) <= d.known_on
+          GROUP BY d.state, d.known_on, r.location_id
+        ), known AS (
+          SELECT c.state, c.known_on, {_GRAIN.format(y='r.year')} AS datetyp, {_START.format(y='r.year')} AS date,
+                 {_int_text('r.naics')} AS naics, {_amount('r.total_taxable')} AS sales, r.location_id
+          FROM counting c JOIN known_rows r USING (state, location_id, fetched_at)
+        )
+        SELECT state, known_on, datetyp, date, naics, CAST(sum(sales) AS BIGINT) AS sales,
+               count(DISTINCT location_id) AS n_locations
+        FROM known WHERE datetyp IS NOT NULL AND date IS NOT NULL AND naics IS NOT NULL
+        GROUP BY state, known_on, datetyp, date, naics""",
+    "trailing_year_sales": f"""{_CURRENT},
+        quarters AS (
+          SELECT state, county_name, short_names, date, CAST(sum(sales) AS BIGINT) AS sales FROM facts
+          WHERE datetyp = 'Q' AND county_name IS NOT NULL AND short_names IS NOT NULL AND date IS NOT NULL
+          GROUP BY state, county_name, short_names, date)
+        SELECT q.state, q.county_name, q.short_names, q.date, any_value(q.sales) AS sales,
+               CAST(sum(p.sales) AS BIGINT) AS trailing_sales, CAST(count(*) AS INTEGER) AS n_quarters
+        FROM quarters q JOIN quarters p USING (state, county_name, short_names)
+        WHERE p.date <= q.date AND p.date > q.date - INTERVAL 1 YEAR
+        GROUP BY q.state, q.county_name, q.short_names, q.date""",
+    "totals_at_every_level": f"{_CURRENT} " + " UNION ALL ".join(
+        _level(geo, industry) for geo in _GEO_LEVELS for industry in _INDUSTRY_LEVELS),
+    "largest_industries": f"""{_CURRENT}, rollup AS ({_CGA})
+        SELECT state, county_name, date, CAST(rank AS INTEGER) AS rank, short_names, sales
+        FROM (SELECT *, row_number() OVER (PARTITION BY state, county_name, date ORDER BY sales DESC, short_names) AS rank
+              FROM rollup WHERE sales IS NOT NULL)
+        WHERE rank <= 5""",
+    "county_specialization": f"""{_CURRENT}, rollup AS ({_CGA}), shares AS (
+          SELECT r.state, r.county_name, r.short_names, r.date, r.sales,
+                 CASE WHEN c.total > 0 THEN r.sales / c.total END AS share,
+                 CASE WHEN s.total > 0 THEN l.total / s.total END AS state_share
+          FROM rollup r
+          JOIN (SELECT state, county_name, date, sum(sales) AS total FROM rollup GROUP BY ALL) c USING (state, county_name, date)
+          JOIN (SELECT state, short_names, date, sum(sales) AS total FROM rollup GROUP BY ALL) l USING (state, short_names, date)
+          JOIN (SELECT state, date, sum(sales) AS total FROM rollup GROUP BY ALL) s USING (state, date))
+        SELECT *, CASE WHEN state_share > 0 THEN share / state_share END AS quotient FROM shares""",
+}
