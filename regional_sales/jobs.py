@@ -20,8 +20,9 @@ from .plans import ingest, reports
 from .schemas import COUNTY_ROLLUP_SCHEMA, MERGED_ROW_COLUMNS, PAGE_ROW_SCHEMA
 from .sources import exports, slices as slice_io
 from .sources.pages import read_pages as read_page_table
+from .streaming import crawls
 from .streaming import slices as stream_io
-from .tables import Tables, exists, is_folder, job_dir, new_version
+from .tables import SCHEMAS, Tables, exists, file_version, job_dir, new_version
 
 TOTAL = dimensions.TOTAL_LOCATION
 CHART_START = "Alder County"
@@ -608,19 +609,25 @@ def refresh_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_of_slices(t: Tables):
-    path = t.path("report_slices")
-    if is_folder(t.spark, path):
-        return stream_io.slice_stream(t.spark, path)
-    return stream_io.slice_stream(t.spark, t.data_dir, pattern="report_slices.parquet")
+def _stream(t: Tables, name: str) -> DataFrame:
+    """The rows of a table as a stream, whether it is a folder of part files or a single file."""
+    path, schema = t.path(name), SCHEMAS[name]
+    if not file_version(t.spark, path):
+        return stream_io.slice_stream(t.spark, path, schema=schema)
+    return stream_io.slice_stream(t.spark, t.data_dir, pattern=f"{name}.parquet", schema=schema)
+
+
+def _stream_dir(t: Tables, job: str, *names: str) -> str:
+    """Folder of a streaming job's output and checkpoint; a replaced single-file table gets a new one."""
+    versions = [version for name in names if (version := file_version(t.spark, t.path(name)))]
+    return "/".join([job_dir(t.spark, job, t.data_dir), *versions])
 
 
 def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed slices as a stream until caught up; return the facts."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_slice_facts", data_dir)
-    q = stream_io.start_fact_stream(_stream_of_slices(t), _lookup(t), f"{out}/data",
-                                    f"{out}/checkpoint")
+    out = _stream_dir(t, "stream_slice_facts", "report_slices")
+    q = stream_io.start_fact_stream(_stream(t, "report_slices"), _lookup(t), f"{out}/data", f"{out}/checkpoint")
     q.awaitTermination()
     return stream_io.read_stream_facts(spark, f"{out}/data")
 
@@ -628,7 +635,25 @@ def stream_slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed slices into quarterly state totals until caught up."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "stream_state_quarterly", data_dir)
-    q = stream_io.start_quarterly_stream(_stream_of_slices(t), f"{out}/data", f"{out}/checkpoint")
+    out = _stream_dir(t, "stream_state_quarterly", "report_slices")
+    q = stream_io.start_quarterly_stream(_stream(t, "report_slices"), f"{out}/data", f"{out}/checkpoint")
     q.awaitTermination()
     return stream_io.read_state_quarterly(spark, f"{out}/data")
+
+
+def crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of the crawler in each state, told apart by pauses, with their failed pages."""
+    t = Tables(spark, data_dir)
+    out = _stream_dir(t, "crawl_runs", "report_pages")
+    crawls.start_run_stream(_stream(t, "report_pages"), f"{out}/runs", f"{out}/checkpoint").awaitTermination()
+    return crawls.read_runs(spark, f"{out}/runs")
+
+
+def overdue_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations that went 21 days without a new fetch, once for each such gap."""
+    t = Tables(spark, data_dir)
+    out = _stream_dir(t, "overdue_locations", "report_slices", "report_pages")
+    landed = _stream(t, "report_slices").select(*crawls.FETCH, F.lit(1).cast("long").alias("n_rows"))
+    fetched = ingest.page_record(extract.parse_pages(_stream(t, "report_pages"))).select(*crawls.FETCH, "n_rows")
+    crawls.start_overdue_stream(landed.unionByName(fetched), f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return crawls.open_alerts(spark, f"{out}/data")

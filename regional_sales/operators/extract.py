@@ -45,14 +45,14 @@ def parse_pages(pages: DataFrame, html: str = "html", width: int = REPORT_WIDTH,
     """Add the parsed page parts, dropping the HTML.
 
     `_rows` holds every `<tr>` after the first, `_data` the data rows (the
-    leading run of rows `width` cells wide), `_hpos` the 1-based header
-    position of each name in `headers` (0 when missing), `label` the raw
-    location label and `status` one of ok / empty / error.
+    leading run of rows `width` cells wide), `_head` the header texts, `_hpos`
+    the 1-based header position of each name in `headers` (0 when missing),
+    `label` the raw location label and `status` one of ok / empty / error.
     """
     rows = F.col("_all")
     body = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
-    head = F.transform(H.cells(F.get(rows, 0)), lambda c: F.trim(H.text_content(c)))
-    hpos = F.array(*[F.array_position(F.col("_head"), h).cast("int") for h in headers])
+    head = F.transform(H.cells(F.get(rows, 0)), lambda c: H.text_content(c))
+    hpos = F.array(*[F.array_position(F.transform("_head", lambda text: F.trim(text)), h).cast("int") for h in headers])
     no_label = F.col("label").isNull() & ~H.has_element_id(F.col("_text"))
     status = (F.when(F.col("_text").contains(RUNTIME_ERROR) | no_label, "error")
               .when(F.col("_text").contains(NO_RECORDS) | (F.size("_data") == 0), "empty")
@@ -83,22 +83,43 @@ def classify_pages(pages: DataFrame, keep: Sequence[str] = ("page_id", "state",
 
 
 def explode_rows(parsed: DataFrame, keep: Sequence[str],
-                 headers: Sequence[str] = tuple(REPORT_HEADERS)) -> DataFrame:
+                 headers: Sequence[str] = tuple(REPORT_HEADERS), others: str | None = None) -> DataFrame:
     """One row per data row of each parsed page, cells keyed by header text.
 
     The rows are built as structs while the page is at hand, so the header
-    positions are resolved once per page rather than once per row.
+    positions are resolved once per page rather than once per row. `others`
+    names a column for the cells under all other headers: a variant with one
+    field for each such header, the last column's if a header is repeated.
     """
+    if others:
+        parsed = parsed.withColumn("_others", undeclared_headers(headers))
     cols = [REPORT_HEADERS.get(h, h) for h in headers]
     hpos = F.col("_hpos")
 
     def record(cells, i):
         values = [H.text_content(F.get(cells, F.get(hpos, k) - 1)).alias(c)
                   for k, c in enumerate(cols)]
+        if others:
+            values.append(F.map_from_entries(F.transform("_others", lambda h: F.struct(
+                h["header"], H.text_content(F.get(cells, h["place"]))))).alias(others))
         return F.struct(*[F.col(c) for c in keep], i.cast("long").alias("row_index"), *values)
 
     records = F.transform(F.transform("_data", lambda r: H.cells(r)), record)
-    return parsed.select(F.explode(records).alias("_r")).select("_r.*")
+    rows = parsed.select(F.explode(records).alias("_r")).select("_r.*")
+    return rows.withColumn(others, F.to_variant_object(others)) if others else rows
+
+
+def undeclared_headers(headers: Sequence[str]) -> Column:
+    """Text and place of each header of a parsed page that `headers` lacks, the last one of its name."""
+    placed = F.transform("_head", lambda h, i: F.struct(h.alias("header"), i.alias("place")))
+    return F.filter(placed, lambda h: ~F.trim(h["header"]).isin(*headers) & ~F.array_contains(
+        F.slice("_head", h["place"] + 2, F.size("_head")), h["header"]))
+
+
+def undeclared_cells(rows: DataFrame, others: str, keep: Sequence[str]) -> DataFrame:
+    """One row for each cell of the variant column `others`, with the header it stood under."""
+    cells = rows.select(*keep, F.explode(F.col(others).cast("map<string,string>")).alias("header", "cell"))
+    return cells.where(F.col("cell").isNotNull())
 
 
 def extract_table(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:

@@ -15,14 +15,17 @@ from ..sources.slices import MAX_ROWS_PER_FILE, write_slices
 PAGE_ROW_COLUMNS = [f.name for f in PAGE_ROW_SCHEMA.fields]
 
 
-def page_rows(parsed: DataFrame) -> DataFrame:
-    """Data rows of the ok pages of `parse_pages` output, with page provenance."""
+def page_rows(parsed: DataFrame, others: str | None = None) -> DataFrame:
+    """Data rows of the ok pages of `parse_pages` output, with page provenance.
+
+    `others` names a variant column for cells under headers nobody declared.
+    """
     ok = (parsed.where(F.col("status") == "ok")
           .withColumnRenamed("naics_level", "naicstyp")
           .withColumnRenamed("label", "location_name"))
     keep = ["page_id", "state", "location_seq", "location_id", "naicstyp", "fetched_at",
             "location_name"]
-    return explode_rows(ok, keep).select(*PAGE_ROW_COLUMNS)
+    return explode_rows(ok, keep, others=others).select(*PAGE_ROW_COLUMNS, *([others] if others else []))
 
 
 def page_record(parsed: DataFrame) -> DataFrame:
@@ -39,6 +42,16 @@ def ingest_reports(pages: DataFrame) -> DataFrame:
     return page_rows(parse_pages(pages))
 
 
+def land_all_columns(pages: DataFrame, path: str) -> DataFrame:
+    """Extract pages into one table that holds every column of the reports.
+
+    Declared columns keep their place. Cells under any other header go to the
+    variant column `others`, so a new or renamed header needs no change here.
+    """
+    page_rows(parse_pages(pages), others="others").write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
+
+
 def land_reports(pages: DataFrame, slice_dir: str, record_dir: str | None = None,
                  max_rows: int = MAX_ROWS_PER_FILE, mode: str = "append") -> DataFrame:
     """Extract pages, land their rows as slices and the per-page record.

@@ -536,4 +536,20 @@ ORACLE_SQL |= {
           JOIN (SELECT state, short_names, date, sum(sales) AS total FROM rollup GROUP BY ALL) l USING (state, short_names, date)
           JOIN (SELECT state, date, sum(sales) AS total FROM rollup GROUP BY ALL) s USING (state, date))
         SELECT *, CASE WHEN state_share > 0 THEN share / state_share END AS quotient FROM shares""",
+    "crawl_runs": f"""WITH {PAGES_CTE}, numbered AS (
+          SELECT state, fetched_at, status, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY state ORDER BY fetched_at) AS run
+          FROM (SELECT *, coalesce(fetched_at - lag(fetched_at) OVER (PARTITION BY state ORDER BY fetched_at)
+                                   >= INTERVAL 5 MINUTE, true) AS opens FROM page_status))
+        SELECT state, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS n_pages,
+               count(*) FILTER (WHERE status = 'error') AS n_failed
+        FROM numbered GROUP BY state, run""",
+    "overdue_locations": f"""WITH {PAGES_CTE}, {_MERGED_REL}, fetches AS (
+          SELECT DISTINCT state, location_id, fetched_at FROM both_rows
+        ), clock AS (
+          SELECT max(fetched_at) AS now FROM (SELECT fetched_at FROM report_slices UNION ALL SELECT fetched_at FROM report_pages))
+        SELECT state, location_id, fetched_at AS last_fetched_at, fetched_at + INTERVAL 21 DAY AS due_at
+        FROM fetches f, clock
+        WHERE fetched_at + INTERVAL 21 DAY <= now AND NOT EXISTS (
+          SELECT 1 FROM fetches n WHERE n.state = f.state AND n.location_id = f.location_id
+                 AND n.fetched_at > f.fetched_at AND n.fetched_at <= f.fetched_at + INTERVAL 21 DAY)""",
 }

@@ -13,6 +13,7 @@ them.  Rows are never dropped for being late; there is no watermark.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..operators.dimensions import TOTAL_LOCATION, attach_industry, location_county_map
 from ..operators.joins import join_dimension
@@ -24,10 +25,10 @@ LOCATION_COLUMNS = ["state", "location_id", "location_seq", "location_name", "fe
 
 
 def slice_stream(spark: SparkSession, path: str, fmt: str = "parquet", pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed slices under `path` as a stream, under the declared schema."""
+                 max_files_per_trigger: int | None = None, schema: StructType = SLICE_SCHEMA) -> DataFrame:
+    """Landed slices under `path` as a stream, or another table under its declared schema."""
     # Files count however old they are; the default leaves out those a week older than the newest.
-    reader = spark.readStream.schema(SLICE_SCHEMA).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -43,7 +44,8 @@ def _locations(batch: DataFrame) -> DataFrame:
             .agg(F.max("fetched_at").alias("fetched_at")))
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def write_batch(df: DataFrame, path: str) -> None:
+    """Store a micro-batch; the same batch run again replaces it."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -58,8 +60,8 @@ def start_fact_stream(stream: DataFrame, lookup: DataFrame, out_dir: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("location_id") != TOTAL_LOCATION)
         facts = attach_industry(typed_facts(rows), lookup)
-        _write_batch(facts, f"{out_dir}/facts/batch={batch_id}")
-        _write_batch(_locations(batch), f"{out_dir}/locations/batch={batch_id}")
+        write_batch(facts, f"{out_dir}/facts/batch={batch_id}")
+        write_batch(_locations(batch), f"{out_dir}/locations/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -90,8 +92,8 @@ def start_quarterly_stream(stream: DataFrame, out_dir: str, checkpoint: str,
         sums = (q.groupBy("state", "location_id", "date")
                 .agg(F.sum("sales").cast("long").alias("sales"),
                      F.sum("units").cast("long").alias("units")))
-        _write_batch(sums, f"{out_dir}/partials/batch={batch_id}")
-        _write_batch(_locations(batch), f"{out_dir}/locations/batch={batch_id}")
+        write_batch(sums, f"{out_dir}/partials/batch={batch_id}")
+        write_batch(_locations(batch), f"{out_dir}/locations/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

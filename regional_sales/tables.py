@@ -107,8 +107,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a table is a folder of part files rather than a single file."""
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and time of a table that is a single file; empty for a folder of part files.
+
+    A folder gains files, which a stream takes in as they come. A single file
+    can only be replaced, and then a stream has to start over.
+    """
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.getFileStatus(location).isDirectory()
+    status = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
