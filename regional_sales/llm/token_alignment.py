@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .common import text_slices, texts_of, written
 from .vocabulary import encode_text, encoder
 
-BLOCK_BYTES = 8 << 20        # text whose links share one list of id pairs
+BLOCK_BYTES = 2 << 20        # text whose links share one list of id pairs
 STEPS = 24                   # bisections to either side before a whole stretch is looked up
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -76,7 +76,8 @@ def common_ends(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
         cut[missed] = np.where(before < 0, -1, top - before)
         low, high, cut = low[cut >= 0], high[cut >= 0], cut[cut >= 0]
         found.append(cut)
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
+        # both halves side by side, so that stretches stay in order
+        low, high = np.stack([low, cut + 1], 1).ravel(), np.stack([cut, high], 1).ravel()
     return np.sort(np.concatenate(found))
 
 
@@ -164,11 +165,11 @@ def aligner(a_file: str, b_file: str, kind: pa.DataType) -> Callable:
                 *(pa.array([None] * n + [column], pa.list_(pa.int64())) for column in (pairs, uses))],
                 names=["block", "key", *COUNTS, "groups_sha256", "links", "pairs", "uses"])
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=BLOCK_BYTES // 4):
             own = texts_of(batch.column(0))
             for key, text, pieces in zip(batch.column(1).to_pylist(), own, model.encode(own, num_threads=1), strict=True):
                 ids, whole, found = encode_text(encoding, " " + text), (" " + text).encode(), None
-                if text and encoding.decode_bytes(ids) == whole == b"".join(map(b_bytes.__getitem__, pieces)):
+                if text and a_sizes[ids].sum() == len(whole) and whole == b"".join(map(b_bytes.__getitem__, pieces)):
                     found = ids, np.array(pieces, np.int32)
                 keys.append(key)
                 texts.append(found)
