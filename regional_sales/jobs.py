@@ -76,8 +76,8 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracted page rows as bounded CSV slices and read them back."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "write_slices", data_dir)
-    slice_io.write_slices(_page_rows(t), out, mode="overwrite")
+    out = new_version(job_dir(spark, "write_slices", data_dir))
+    slice_io.write_slices(_page_rows(t), out)
     return slice_io.read_slices(spark, out, PAGE_ROW_SCHEMA)
 
 
@@ -144,8 +144,8 @@ def tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract ok pages, land their rows as slices with a per-page record."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "ingest_report_pages", data_dir)
-    ingest.land_reports(t.pages, f"{out}/slices", f"{out}/pages", mode="overwrite")
+    out = new_version(job_dir(spark, "ingest_report_pages", data_dir))
+    ingest.land_reports(t.pages, f"{out}/slices", f"{out}/pages")
     return slice_io.read_slices(spark, f"{out}/slices", PAGE_ROW_SCHEMA)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import clean_location_name, is_parent_marker, parent_name, parse_code
-from ..schemas import LOOKUP_SCHEMA
 from .joins import join_dimension
 
 TOTAL_LOCATION = "Statewide"
@@ -116,10 +115,11 @@ def recode_names(df: DataFrame, labels: DataFrame, column: str = "names") -> Dat
 def attach_industry(facts: DataFrame, lookup: DataFrame, code: str = "naics") -> DataFrame:
     """Left-join the short label by code; unknown codes keep a null label.
 
-    The lookup is bounded by the two-digit code space, so it is broadcast.
+    The lookup is broadcast if its size was checked (see `facts.local_lookup`),
+    else joined as its size demands.
     """
     lk = lookup.select(F.col("codes").alias("_code"), F.col("short_names"))
-    return facts.join(F.broadcast(lk), facts[code] == lk["_code"], "left").drop("_code")
+    return facts.join(lk, facts[code] == lk["_code"], "left").drop("_code")
 
 
 def forward_fill(df: DataFrame, column: str, order_by: Sequence[str],
@@ -185,7 +185,3 @@ def assign_counties(rows: DataFrame, total_id: str = TOTAL_LOCATION,
     rows = rows.where(F.col("location_id") != total_id)
     counties = location_county_map(rows if landed is None else landed, total_id).select("state", "location_id", "county_name")
     return join_dimension(rows, counties, ["state", "location_id"])
-
-
-def empty_lookup(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LOOKUP_SCHEMA)

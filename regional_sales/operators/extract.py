@@ -82,17 +82,13 @@ def classify_pages(pages: DataFrame, keep: Sequence[str] = ("page_id", "state",
     return parse_pages(pages).select(*keep, "status")
 
 
-def explode_rows(parsed: DataFrame, keep: Sequence[str],
-                 headers: Sequence[str] = tuple(REPORT_HEADERS), others: str | None = None) -> DataFrame:
-    """One row per data row of each parsed page, cells keyed by header text.
+def row_records(keep: Sequence[str] = (), headers: Sequence[str] = tuple(REPORT_HEADERS),
+                others: str | None = None) -> Column:
+    """The data rows of a parsed page as an array of structs, cells keyed by header text.
 
-    The rows are built as structs while the page is at hand, so the header
-    positions are resolved once per page rather than once per row. `others`
-    names a column for the cells under all other headers: a variant with one
-    field for each such header, the last column's if a header is repeated.
+    They are built while the page is at hand, so the header positions are
+    resolved once per page rather than once per row.
     """
-    if others:
-        parsed = parsed.withColumn("_others", undeclared_headers(headers))
     cols = [REPORT_HEADERS.get(h, h) for h in headers]
     hpos = F.col("_hpos")
 
@@ -104,8 +100,20 @@ def explode_rows(parsed: DataFrame, keep: Sequence[str],
                 h["header"], H.text_content(F.get(cells, h["place"]))))).alias(others))
         return F.struct(*[F.col(c) for c in keep], i.cast("long").alias("row_index"), *values)
 
-    records = F.transform(F.transform("_data", lambda r: H.cells(r)), record)
-    rows = parsed.select(F.explode(records).alias("_r")).select("_r.*")
+    return F.transform(F.transform("_data", lambda r: H.cells(r)), record)
+
+
+def explode_rows(parsed: DataFrame, keep: Sequence[str],
+                 headers: Sequence[str] = tuple(REPORT_HEADERS), others: str | None = None) -> DataFrame:
+    """One row per data row of each parsed page.
+
+    `others` names a column for the cells under all other headers: a variant
+    with one field for each such header, the last column's if a header is
+    repeated.
+    """
+    if others:
+        parsed = parsed.withColumn("_others", undeclared_headers(headers))
+    rows = parsed.select(F.explode(row_records(keep, headers, others)).alias("_r")).select("_r.*")
     return rows.withColumn(others, F.to_variant_object(others)) if others else rows
 
 

@@ -16,8 +16,7 @@ CONFORMED_COLUMNS = ("state", "location_name", "location_id", "year", "naics_typ
 
 def tag_rows(df: DataFrame, **values) -> DataFrame:
     """Add constant or computed columns (provenance, levels, labels)."""
-    return df.withColumns({k: v if not isinstance(v, (str, int, float, bool)) or v is None
-                           else F.lit(v) for k, v in values.items()})
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
 
 
 def conform_columns(df: DataFrame, renames: Mapping[str, str] = FACT_RENAMES,
@@ -31,11 +30,6 @@ def select_grain(facts: DataFrame, grain: str, column: str = "datetyp") -> DataF
     return facts.where(F.col(column) == grain)
 
 
-def select_geography(df: DataFrame, name: str, column: str = "county") -> DataFrame:
-    """Rows of one geography by exact name."""
-    return df.where(F.col(column) == name)
-
-
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out rows with a missing group key."""
     return df.dropna(how="any", subset=list(keys))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions._util import required
 from ..functions.amounts import fill_suppressed, is_suppressed
@@ -29,14 +30,15 @@ def industry_lookup(sector_pages: DataFrame, sector_labels: DataFrame | None = N
 def local_lookup(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """The lookup as a local table, computed once.
 
-    Two-digit codes fit easily, and later joins then broadcast them without
-    running the lookup's plan again.  A lookup of more than `max_rows` codes
-    is returned as it is, for Spark to join as its size demands.
+    Two-digit codes fit easily, so the table is marked for broadcast, and
+    later joins don't run the lookup's plan again.  A lookup of more than
+    `max_rows` codes is returned as it is, for Spark to join as its size
+    demands.
     """
     rows = lookup.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return lookup
-    return lookup.sparkSession.createDataFrame(rows, LOOKUP_SCHEMA)
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, LOOKUP_SCHEMA))
 
 
 def typed_facts(rows: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import request_manifest, results_url
-from ..operators.extract import explode_rows, extract_options, parse_pages
+from ..operators.extract import explode_rows, extract_options, parse_pages, row_records
 from ..operators.joins import join_dimension
 from ..schemas import PAGE_ROW_SCHEMA
 from ..sources.slices import MAX_ROWS_PER_FILE, write_slices
@@ -28,13 +27,13 @@ def page_rows(parsed: DataFrame, others: str | None = None) -> DataFrame:
     return explode_rows(ok, keep, others=others).select(*PAGE_ROW_COLUMNS, *([others] if others else []))
 
 
-def page_record(parsed: DataFrame) -> DataFrame:
-    """Per fetch: its status and the number of raw rows it yielded."""
+def page_record(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Per fetch: its status, the number of raw rows it yielded, and `more` columns."""
     return parsed.select(
         "page_id", "state", "location_seq", "location_id", "fetched_at", "status",
         F.col("label").alias("location_name"),
         F.when(F.col("status") == "ok", F.size("_data")).otherwise(0).cast("long")
-        .alias("n_rows"))
+        .alias("n_rows"), *more)
 
 
 def ingest_reports(pages: DataFrame) -> DataFrame:
@@ -52,22 +51,19 @@ def land_all_columns(pages: DataFrame, path: str) -> DataFrame:
     return pages.sparkSession.read.parquet(path)
 
 
-def land_reports(pages: DataFrame, slice_dir: str, record_dir: str | None = None,
-                 max_rows: int = MAX_ROWS_PER_FILE, mode: str = "append") -> DataFrame:
-    """Extract pages, land their rows as slices and the per-page record.
+def land_reports(pages: DataFrame, slice_dir: str, record_dir: str,
+                 max_rows: int = MAX_ROWS_PER_FILE) -> None:
+    """Extract pages into a record of every fetch, and land their rows as slices.
 
-    Returns the landed rows as extracted (the slices hold the same rows).
+    Each page is parsed once. Its data rows are stored with its record, and
+    the slices are written from there.
     """
     parsed = parse_pages(pages)
-    if record_dir:
-        # both outputs read the parsed pages; parse each page once
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = page_rows(parsed)
-    write_slices(rows, slice_dir, max_rows=max_rows, mode=mode)
-    if record_dir:
-        page_record(parsed).write.mode("overwrite").parquet(record_dir)
-        parsed.unpersist()
-    return rows
+    rows = F.when(F.col("status") == "ok", row_records())
+    page_record(parsed, F.col("naics_level").alias("naicstyp"), rows.alias("rows")).write.parquet(record_dir)
+    stored = pages.sparkSession.read.parquet(record_dir)
+    provenance = [c for c in PAGE_ROW_COLUMNS if c in stored.columns]
+    write_slices(stored.select(*provenance, F.inline("rows")).select(*PAGE_ROW_COLUMNS), slice_dir, max_rows=max_rows)
 
 
 def ingest_audit(requests: DataFrame, pages: DataFrame) -> DataFrame:

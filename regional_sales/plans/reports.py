@@ -58,11 +58,6 @@ def write_long_rollups(facts: DataFrame, out_dir: str) -> None:
         write_export(fn(facts), f"{out_dir}/{name}", keys)
 
 
-def write_state_rollups(facts: DataFrame, out_dir: str) -> None:
-    for name, (fn, keys) in STATE_EXPORTS.items():
-        write_export(fn(facts), f"{out_dir}/{name}", keys)
-
-
 def write_matrix(matrix: DataFrame, labels, path: str) -> None:
     """The matrix export: label text as headers, rows by year then county."""
     headers = {reshape.column_name(v): v for v in labels}

@@ -59,8 +59,3 @@ COUNTY_ROLLUP_SCHEMA = _struct(
 
 # Industry lookup: two-digit code, sector name, short chart label.
 LOOKUP_SCHEMA = _struct(("codes", _I), ("names", _S), ("short_names", _S))
-
-
-def spark_type(schema, name):
-    """The declared type of column `name` in `schema`."""
-    return schema[name].dataType

@@ -1,4 +1,9 @@
-"""Published exports: rollups and matrices as CSV with a header and no index."""
+"""Published exports: rollups and matrices as CSV with a header and no index.
+
+Each write adds a complete version of the export in a folder of its own.
+Readers take the newest one whose write succeeded, so a failed or concurrent
+run never leaves them a half-written export.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.reshape import column_name
+from ..tables import latest_version, new_version
 from .csv_text import READ_OPTIONS, WRITE_OPTIONS
 
 
 def write_export(df: DataFrame, path: str, order_by: Sequence[str] = (),
-                 headers: Mapping[str, str] | None = None, single_file: bool = False) -> None:
-    """Write `df` as one CSV folder, replacing an earlier run's export.
+                 headers: Mapping[str, str] | None = None, single_file: bool = False) -> str:
+    """Write `df` as the newest version of the export at `path`, and return that version's folder.
 
     Rows are in `order_by` order (part files follow the global sort);
     `headers` renames columns for the file, such as labels with dots or `&`.
@@ -23,13 +29,20 @@ def write_export(df: DataFrame, path: str, order_by: Sequence[str] = (),
         out = out.withColumnsRenamed(dict(headers))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    folder = new_version(path)
+    out.write.options(**WRITE_OPTIONS).csv(folder)
+    return folder
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The newest complete version of an export, or `path` itself if it holds plain CSV files."""
+    return latest_version(spark, path) or path
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A long export read back under a declared schema (no inference)."""
     return (spark.read.options(**READ_OPTIONS).option("enforceSchema", "false")
-            .schema(schema).csv(path))
+            .schema(schema).csv(current_export(spark, path)))
 
 
 def read_wide_export(spark: SparkSession, path: str, ids: Sequence[str],
@@ -39,7 +52,7 @@ def read_wide_export(spark: SparkSession, path: str, ids: Sequence[str],
     Every column is read as text; the id columns keep it, and each value
     column is cast to `value_type` and named in column-safe form.
     """
-    text = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    text = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(current_export(spark, path))
     values = [c for c in text.columns if c not in ids]
     return text.select(*[F.col(f"`{c}`") for c in ids],
                        *[F.col(f"`{c}`").cast(value_type).alias(column_name(c)) for c in values])

@@ -5,7 +5,8 @@ with every row written (the last, partly filled file included).  They are
 read back under a declared all-text schema, binding each file's columns by
 the names in its own header: a file whose header lists the columns in
 another order still lands every value in its column, and a file whose
-header names other columns fails the read.  Spark's CSV reader
+header names other columns fails the read, as does a damaged row with too few
+or too many cells.  Spark's CSV reader
 streams each file, so cells and files may be of any size.
 """
 
@@ -29,18 +30,20 @@ def read_slices(spark: SparkSession, path: str, schema: T.StructType = SLICE_SCH
     just the column names tells where every column lies in that file.
     """
     names = schema.names
-    raw_columns = [f"_{k}" for k in range(len(names) + 1)]      # one more shows files with further columns
+    raw_columns = [f"_{k}" for k in range(len(names))]
     options = READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "nullValue": ABSENT,
-                              "recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in raw_columns)).csv(path).select(
-        F.array(*raw_columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
-    is_header = F.array_sort("_cells") == F.array(*map(F.lit, sorted(names)), F.lit(None).cast("string"))
+                              "recursiveFileLookup": "true", "pathGlobFilter": pattern, "columnNameOfCorruptRecord": "_damaged"}
+    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in [*raw_columns, "_damaged"])).csv(path).select(
+        F.array(*raw_columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"), "_damaged")
+    is_header = F.array_sort("_cells") == F.array(*map(F.lit, sorted(names)))
     headers = raw.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
     rows = join_dimension(raw, headers, ["_file"]).where(~F.coalesce(F.col("_cells") == F.col("_header"), F.lit(False)))
-    fault = F.raise_error(F.concat(F.lit("slice header of "), "_file", F.lit(f" does not match the columns {names}")))
+    foreign = F.raise_error(F.concat(F.lit("slice header of "), "_file", F.lit(f" does not match the columns {names}")))
+    damaged = F.raise_error(F.concat(F.lit("damaged row in "), "_file", F.lit(": "), F.left("_damaged", F.lit(200))))
 
     def cell(field: T.StructField) -> Column:
-        place = F.coalesce(F.array_position("_header", F.lit(field.name)).cast("int"), fault.cast("int"))
+        place = F.coalesce(F.array_position("_header", F.lit(field.name)).cast("int"), foreign.cast("int"))
+        place = F.when(F.col("_header").isNotNull() & F.col("_damaged").isNotNull(), damaged.cast("int")).otherwise(place)
         return F.get("_cells", place - 1).cast(field.dataType).alias(field.name)
 
     return rows.select(*map(cell, schema.fields))

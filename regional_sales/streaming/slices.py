@@ -55,8 +55,6 @@ def start_fact_stream(stream: DataFrame, lookup: DataFrame, out_dir: str,
 
     `read_stream_facts` gives the fact table at any time.
     """
-    lookup = F.broadcast(lookup)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("location_id") != TOTAL_LOCATION)
         facts = attach_industry(typed_facts(rows), lookup)

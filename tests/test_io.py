@@ -78,9 +78,9 @@ def test_export_round_trip_keeps_nulls_and_labels(spark):
     labels = ["Fin., Ins. & Property", "Ag. and Forestry"]
     matrix = df.withColumnsRenamed({"a": reshape.column_name(labels[0]),
                                     "b": reshape.column_name(labels[1])})
-    exports.write_export(matrix, out + "/m", ["year", "county"],
-                         headers={reshape.column_name(v): v for v in labels})
-    header = open(glob.glob(out + "/m/*.csv")[0], encoding="utf-8").readline().strip()
+    folder = exports.write_export(matrix, out + "/m", ["year", "county"],
+                                  headers={reshape.column_name(v): v for v in labels})
+    header = open(glob.glob(folder + "/*.csv")[0], encoding="utf-8").readline().strip()
     assert header == 'state,year,county,"Fin., Ins. & Property",Ag. and Forestry'
     back = exports.read_wide_export(spark, out + "/m", ["state", "year", "county"])
     assert back.columns == matrix.columns
@@ -90,6 +90,26 @@ def test_export_round_trip_keeps_nulls_and_labels(spark):
     assert exports.read_wide_export(spark, out + "/m", ["state", "year", "county"]).count() == 1
 
 
+def test_a_failed_export_leaves_the_last_one_readable(spark):
+    out = _folder()
+    df = spark.createDataFrame([("0100", 12)], "id string, v long")
+    exports.write_export(df, out)
+    with pytest.raises(Exception, match="on purpose"):
+        exports.write_export(df.withColumn("v", F.raise_error(F.lit("stopped on purpose")).cast("long")), out)
+    assert [tuple(r) for r in exports.read_export(spark, out, df.schema).collect()] == [("0100", 12)]
+
+
+@pytest.mark.parametrize("damage", ["s/1.csv,5,2005 Annual,44,i", ",".join("x" * 14)])
+def test_a_damaged_slice_row_stops_the_read(spark, damage):
+    out = _folder()
+    slices.write_slices(spark.createDataFrame(ODD_ROWS, SLICE_SCHEMA).coalesce(1), out, mode="append")
+    assert slices.read_slices(spark, out).count() == len(ODD_ROWS)
+    with open(glob.glob(out + "/*.csv")[0], encoding="utf-8") as whole, open(out + "/cut.csv", "w", encoding="utf-8") as file:
+        file.write(whole.read() + damage + "\n")          # too few or too many cells, on purpose
+    with pytest.raises(Exception, match="damaged row"):
+        slices.read_slices(spark, out).collect()
+
+
 def test_long_export_keeps_leading_zeros(spark):
     out = _folder()
     df = spark.createDataFrame([("0100", dt.date(2005, 1, 1), 12)], "id string, date date, v long")

@@ -1,7 +1,5 @@
 """Whole jobs over the sf0.01 tables: consistency between related outputs."""
 
-import glob
-
 from pyspark.sql import functions as F
 
 from regional_sales import jobs
@@ -56,7 +54,7 @@ def test_refresh_writes_every_export(spark, sf001):
     for name in ["county_industry_quarterly", "county_industry_annual", "county_quarterly",
                  "county_annual", "state_annual", "state_quarterly", "state_industry_annual",
                  "industry_matrix"]:
-        assert glob.glob(f"{folder}/{name}/_SUCCESS"), name
+        assert latest_version(spark, f"{folder}/{name}"), name
     # a rerun replaces the exports rather than adding to them
     jobs.refresh_sales_reports(spark, sf001)
     from regional_sales.schemas import COUNTY_ROLLUP_SCHEMA
