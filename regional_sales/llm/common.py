@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.joins import checkpoint_dir
 
@@ -32,6 +33,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_rows(documents: DataFrame, kept: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """One document for each row of `kept`, matched by `keys`, with all its columns whatever their names."""
+    keyed = documents.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items()))
+    return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select("document.*")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 0,
                 max_bytes: int = MAX_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the text of each has at most `max_bytes`, or is one row."""

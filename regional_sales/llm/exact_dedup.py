@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import shared_folder
+from .common import keep_rows, shared_folder
 
 FILES_PER_BATCH = 10_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,7 +78,5 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group of equal texts, with all its columns."""
     kept = exact_groups(documents, id_column, text_column).where("kept").select(
-        F.col("text_sha256").alias("_digest"), F.xxhash64(id_column).alias("_id"))
-    keys = ["_digest", "_id"]
-    return documents.withColumns({"_digest": digest_of(text_column), "_id": F.xxhash64(id_column)}).join(
-        kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+        F.col("text_sha256").alias("digest"), F.xxhash64(id_column).alias("id"))
+    return keep_rows(documents, kept, {"digest": digest_of(text_column), "id": F.xxhash64(id_column)})

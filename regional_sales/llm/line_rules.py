@@ -131,7 +131,9 @@ def drop_poor(documents: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents that the rules keep, with all their columns."""
     rejected = with_verdict(line_rules(documents, id_column=id_column, text_column=text_column,
                                        host_column=host_column)).where("NOT kept").select(
-        F.col(id_column).alias("_rejected_id"), F.col("row_key").alias("_rejected_key")).distinct()
-    key = row_key(id_column, host_column, text_column)
-    return documents.join(rejected, (key == F.col("_rejected_key")) & F.col(id_column).eqNullSafe(
-        F.col("_rejected_id")), "left_anti")
+        F.col(id_column).alias("rejected_id"), "row_key").distinct()
+    # packed, so that documents may have columns of any name
+    keyed = documents.select(F.struct("*").alias("document"), F.col(id_column).alias("id"),
+                             row_key(id_column, host_column, text_column).alias("key"))
+    return keyed.join(rejected, (F.col("key") == F.col("row_key")) & F.col("id").eqNullSafe(F.col("rejected_id")),
+                      "left_anti").select("document.*")

@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_slices, texts_of, written
+from .common import keep_rows, text_slices, texts_of, written
 from .components import components
 
 SHINGLE_WORDS = 5
@@ -286,7 +286,5 @@ def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, id_co
                      text_column: str = "text") -> DataFrame:
     """One document of each class, with all its columns."""
     kept = near_groups(documents, similarity, id_column, text_column).where("kept").select(
-        F.xxhash64(id_column).alias("_id"), F.col("text_id").alias("_text"))
-    keys = ["_id", "_text"]
-    return documents.withColumns({"_id": F.xxhash64(id_column), "_text": node_of(text_column)}).join(
-        kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+        F.xxhash64(id_column).alias("id"), "text_id")
+    return keep_rows(documents, kept, {"id": F.xxhash64(id_column), "text_id": node_of(text_column)})

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .common import text_slices, texts_of
-from .vocabulary import encoder
+from .vocabulary import encode_text, encoder
 
 CAPACITY = 1024
 BLOCK_PIECES = 4096
@@ -60,7 +60,7 @@ def pack(documents: DataFrame, vocabulary_file: str, capacity: int = CAPACITY, e
     sequence's.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, specials = encoder(vocabulary_file).encode_to_numpy, "all"
+        encoding = encoder(vocabulary_file)
         first = TaskContext.get().partitionId() << 40
         opened = 0
         rows: list[tuple] = []
@@ -91,7 +91,7 @@ def pack(documents: DataFrame, vocabulary_file: str, capacity: int = CAPACITY, e
         for batch in text_slices(batches):
             kind = batch.column(1).type
             for key, text in zip(batch.column(1).to_pylist(), texts_of(batch.column(0)), strict=True):
-                ids = np.append(encode(text, allowed_special=specials), end_mark).astype("<u4")
+                ids = np.append(encode_text(encoding, text, "all"), end_mark).astype("<u4")
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):
                     rows.append((key, start, capacity, ids[start:start + capacity].tobytes(), len(ids),

@@ -195,6 +195,26 @@ def test_empty_tables(spark):
     assert [x.count() for x in results] == [0] * len(results)
 
 
+def test_documents_keep_columns_of_any_name(spark):
+    rng = random.Random(9)
+    own = {"_id": "i", "_digest": "d", "_text": "t", "_rejected_id": 4, "digest": "e", "key": "k", "document": "o", "id": 7}
+    text = words(rng, 80)
+    docs = spark.createDataFrame([(i, text, "en", "host", 0) for i in range(3)], SCHEMA).withColumns(
+        {name: F.lit(value) for name, value in own.items()})
+    for stage in (exact_dedup.drop_copies, near_dedup.drop_near_copies, line_rules.drop_poor):
+        kept = [row.asDict() for row in stage(docs).collect()]
+        assert len(kept) == (3 if stage is line_rules.drop_poor else 1)
+        assert all(row == {"doc_id": row["doc_id"], "text": text, "lang": "en", "source": "host", "n_chars": 0} | own for row in kept)
+
+
+def test_packing_takes_very_long_gaps(spark):
+    texts = ["a" + gap * 1_500_000 + "b" for gap in (" ", "\n")]
+    docs = spark.createDataFrame([(i, x, "", "", 0) for i, x in enumerate(texts)], SCHEMA)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    for row in packing.pack(docs, VOCABULARY).groupBy("doc_id").agg(F.sum("length").alias("n")).collect():
+        assert row.n == len(tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids) + 1
+
+
 def test_filtering_stages_keep_columns(spark, docs, odd):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, odd).columns == docs.columns, name
