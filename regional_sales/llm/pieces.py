@@ -30,7 +30,7 @@ from .merges import MergeRules
 GAP = "▁"
 END = "\x00"
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 700_000
 PAIR_SLOTS = 1 << 20
 STEPS = 64          # characters of a word that are relaxed together with those of all others
 OPEN = -2           # no piece ends here yet
