@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .functions import amounts, names, periods
 from .functions.chart import axis_label as exact_label
 from .functions.chart import cell_value as cell_number
-from .operators import crawl, dimensions, extract, frames, history, reshape, revisions, rollups, summaries
+from .operators import crawl, dimensions, extract, forecast, frames, history, reshape, revisions, rollups, summaries
 from .operators.joins import join_dimension, materialize
 from .plans import facts as facts_plan
 from .plans import ingest, reports
@@ -416,6 +416,11 @@ def county_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
         _current(Tables(spark, data_dir), "county_specialization")))
 
 
+def forecast_county_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each county by industry in the next four quarters, and what past years' forecasts would have been."""
+    return forecast.forecast_sales(_current(Tables(spark, data_dir), "forecast_county_sales"))
+
+
 def facts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = _landed_page_rows(t, "facts_from_pages")
