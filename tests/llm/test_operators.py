@@ -69,6 +69,45 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert all(found[i].words_left == 600 for i in range(40))
 
 
+@pytest.mark.parametrize("copies", [60, 600])
+def test_stubs_go_and_an_edited_article_stays_however_often_it_is_copied(spark, copies):
+    rng = random.Random(3)
+    menu, article = [words(rng, 20) for _ in range(4)], [words(rng, 40) for _ in range(6)]
+    rows = [(i, "\n".join([*menu, words(rng, 20)]), "en", "shop", 0) for i in range(50)]
+    for i in range(copies):
+        edited = list(article)
+        line = rng.randrange(6)
+        edited[line] = edited[line].replace(edited[line].split()[20], f"edit{rng.random()}", 1)
+        rows.append((1000 + i, "\n".join(edited), "en", "shop", 0))
+    rows.append((900, "\n".join([menu[0].upper() + " ", "", *article[:2], words(rng, 300)]), "en", "shop", 0))
+    kept = by_id(line_rules.drop_poor(spark.createDataFrame(rows, SCHEMA), max_documents=20))
+    assert kept[900].text == rows[-1][1].split("\n", 1)[1]
+    assert {i: row.text for i, row in kept.items() if i != 900} == {i: text for i, text, *_ in rows if i >= 1000}
+
+
+def test_verdict_matches_brute_force(spark):
+    rng = random.Random(4)
+    pool = [words(rng, rng.randint(5, 30)) for _ in range(30)]
+    rows = []
+    for i in range(300):
+        lines = rng.sample(pool, rng.randint(0, 6)) + [words(rng, rng.randint(1, 60)) for _ in range(rng.randint(0, 3))]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines) if i else None, "en", rng.choice(["a", "a", "b", None]), 0))
+    documents = {}
+    for _, text, _, host, _ in rows:
+        for line in set((text or "").split("\n")):
+            documents.setdefault((host, line), set()).add(text)
+    found = by_id(line_rules.with_verdict(line_rules.line_rules(spark.createDataFrame(rows, SCHEMA), max_documents=15)))
+    for i, text, _, host, _ in rows:
+        split = (text or "").split()
+        seen = Counter(zip(split, split[1:], split[2:], strict=False))
+        repeated = {k + j for k in range(len(split) - 2) if seen[tuple(split[k:k + 3])] > 1 for j in range(3)}
+        left = sum(len(x.split()) for x in (text or "").split("\n") if len(documents[host, x]) <= 15)
+        failed = len(split) < 50 or 2 * len(repeated) > len(split)
+        assert (found[i].words_left, found[i].base_failed, found[i].kept) == (
+            left, failed, not failed and left >= 0.3 * len(split))
+
+
 def test_exact_groups(docs):
     found = by_id(exact_dedup.exact_groups(docs))
     assert (found[0].keep_id, found[1].group_size, found[1].kept) == (1, 2, True)
