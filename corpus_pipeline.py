@@ -26,8 +26,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate documents."""
-    return drop_poor(docs)
+    """Drop short, repetitive and boilerplate documents, and from the others the lines that many share."""
+    return drop_poor(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
