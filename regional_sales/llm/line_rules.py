@@ -70,9 +70,9 @@ def repeated_words(hashes: Column) -> Column:
 
 
 def sketch(hashes: Column) -> Column:
-    """The smallest hashes of runs of five words, from those of runs of three."""
+    """The smallest 32-bit hashes of runs of five words, from those of runs of three."""
     runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
-                       lambda run, i: F.xxhash64(run, F.get(hashes, i + 2)))
+                       lambda run, i: F.hash(run, F.get(hashes, i + 2)))
     return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_SIZE)
 
 
@@ -130,8 +130,9 @@ def shared_lines(measured: DataFrame, max_documents: int) -> DataFrame:
 
     lines = measured.select("row", "host", "text_key", F.inline("lines"))
     lines = written(lines.join(frequent(lines, "text_key"), ["host", "line"]), "shared-lines")
+    affected = written(lines.select("text_key").distinct(), "affected-texts")
     sketches = written(measured.select("text_key", "sketch").join(
-        lines.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]), "sketches")
+        affected, "text_key", "left_semi").dropDuplicates(["text_key"]), "sketches")
     lines = lines.join(near_copies(sketches), "text_key", "left").withColumn("family", F.coalesce("family", "text_key"))
     return lines.join(frequent(lines, "family"), ["host", "line"]).select("row", "line", "words")
 
