@@ -224,6 +224,18 @@ def test_classifiers_on_held_out_labels(spark, sf001):
         assert (ranks[yes].sum() - n * (n + 1) / 2) / n / m > 0.75
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up words: one mark of toxic texts occurs in a few texts only, last in the order of hashed ids."""
+    ids = spark.range(8000).withColumnRenamed("id", "doc_id").withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
+    rare = [row.doc_id for row in ids.where("toxic = 1").orderBy(F.desc(F.xxhash64("doc_id"))).limit(60).collect()]
+    mark = F.when(F.col("toxic") == 0, "plain").when(F.col("doc_id").isin(rare), "vexilo").otherwise("grubbish")
+    documents = ids.select("doc_id", F.concat(F.lit("these are some words "), mark).alias("text"), F.lit("en").alias("lang"))
+    model = toxicity.fit_toxicity(documents, ids)
+    new = spark.createDataFrame([(1, "these are some words vexilo"), (2, "these are some words plain")], "doc_id long, text string")
+    found = {row.doc_id: row.score for row in toxicity.score_toxicity(new, model).collect()}
+    assert found[1] >= 0.5 > found[2]
+
+
 def test_empty_tables(spark):
     empty, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     results = [line_rules.line_rules(empty), exact_dedup.exact_groups(empty), near_dedup.near_groups(empty),
