@@ -138,24 +138,24 @@ def trailing_year(facts: DataFrame) -> DataFrame:
 def totals_at_every_level(facts: DataFrame) -> DataFrame:
     """Totals of every pair of a geographic and an industry level, in one table.
 
-    The facts are read and summed once to the finest level; all levels come
-    from those sums. `geo_level` and `industry_level` tell a total from an
-    unknown county, label or code, which forms a group of its own.
+    Each level is summed from the finer one below it. The facts of a county and
+    period are brought together once, which serves all levels up to the county.
+    `geo_level` and `industry_level` tell a total from an unknown county, label
+    or code, which forms a group of its own.
     """
     period, places, industries = ["datetyp", "date"], ["state", "county_name", "location_id"], ["short_names", "naics"]
-    geo_levels, industry_levels = ["all", "state", "county", "location"], ["all", "label", "code"]
-    finest = drop_null_keys(facts, period).groupBy(*period, *places, *industries).agg(
-        *[F.sum(m).cast("long").alias(m) for m in MEASURES])
-    sets = [[*period, *places[:i], *industries[:j]] for i in range(len(geo_levels)) for j in range(len(industry_levels))]
-
-    def level(names: Sequence[str], columns: Sequence[str]) -> F.Column:
-        """The name at the place that the number of grouped columns gives."""
-        return F.get(F.array(*map(F.lit, names)), sum((1 - F.grouping(c).cast("int") for c in columns), F.lit(0)))
 
-    return finest.groupingSets(sets, *period, *places, *industries).agg(
-        level(geo_levels, places).alias("geo_level"), level(industry_levels, industries).alias("industry_level"),
-        *[F.sum(m).cast("long").alias(m) for m in MEASURES]).select(
-        "geo_level", "industry_level", *period, *places, *industries, *MEASURES)
+    def total(rows: DataFrame, n_places: int, n_industries: int) -> DataFrame:
+        return rows.groupBy(*period, *places[:n_places], *industries[:n_industries]).agg(
+            *[F.sum(m).cast("long").alias(m) for m in MEASURES])
+
+    locations = total(drop_null_keys(facts, period).repartition(*period, "state", "county_name"), 3, 2)
+    counties = total(locations, 2, 2)
+    states = total(counties, 1, 2)
+    sources = {"location": locations, "county": counties, "state": states, "all": states}
+    levels = [total(rows, 3 - i, 2 - j).withColumns({"geo_level": F.lit(geo), "industry_level": F.lit(industry)})
+              for i, (geo, rows) in enumerate(sources.items()) for j, industry in enumerate(["code", "label", "all"])]
+    return union_all(*levels).select("geo_level", "industry_level", *period, *places, *industries, *MEASURES)
 
 
 def largest_industries(rollup: DataFrame, top: int = 5) -> DataFrame:
