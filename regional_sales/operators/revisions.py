@@ -11,6 +11,7 @@ from .joins import join_dimension
 
 FIGURE = ["datetyp", "date", "naics"]
 FETCH = ["state", "location_id", "fetched_at"]
+RAW_COLUMNS = [*FETCH, "year", "naics", "total_taxable"]      # what figures are read from
 
 
 def figures(rows: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def revised_figures(rows: DataFrame) -> DataFrame:
     """Figures that a later fetch of a location changed, added or removed.
 
     Every figure counts as new in its own fetch and as old in the location's
-    next one, so both meet in one aggregate.
+    next one, so both meet in one aggregate. All fetches of a figure are
+    brought together once, for the sums as well as the comparison.
     """
     fetches = Window.partitionBy("state", "location_id").orderBy("fetched_at")
     around = rows.select(*FETCH).dropna().distinct().select(
         *FETCH, F.lag("fetched_at").over(fetches).alias("earlier"), F.lead("fetched_at").over(fetches).alias("later"))
-    sums = figures(rows).groupBy(*FETCH, *FIGURE).agg(F.sum("sales").alias("sales"))
+    sums = figures(rows).repartition("state", "location_id", *FIGURE).groupBy(*FETCH, *FIGURE).agg(F.sum("sales").alias("sales"))
     nothing = F.lit(None).cast("long")
     sides = F.array(
         F.struct(F.col("fetched_at"), F.col("earlier").alias("previous_fetched_at"), nothing.alias("old"),

@@ -22,3 +22,9 @@ def raw_rows(spark):
 def test_totals_do_not_multiply_the_facts(spark):
     plan = rollups.totals_at_every_level(spark.createDataFrame([], FACT_SCHEMA))._jdf.queryExecution().optimizedPlan()
     assert "Expand" not in plan.toString()
+
+
+def test_revised_figures_meet_once(spark):
+    found = revisions.revised_figures(raw_rows(spark))
+    assert exchanges(found) == 1
+    assert sorted((row.old_sales, row.new_sales) for row in found.collect()) == [(1, 2), (2, 3)]
