@@ -26,10 +26,11 @@ def sales_as_known(rows: DataFrame) -> DataFrame:
     the location's next fetch. Running sums over these changes give the totals
     between two changes, which are then repeated for the fetch days in
     between. Fetches are thus never paired with days, and a later fetch
-    changes no earlier day.
+    changes no earlier day. All fetches of a state's figure are brought
+    together once, for the sums as well as the changes.
     """
     periods = known_periods(rows)
-    sums = figures(rows).groupBy(*FETCH, *FIGURE).agg(F.sum("sales").alias("sales"), F.count("sales").alias("n_sales"))
+    sums = figures(rows).repartition("state", *FIGURE).groupBy(*FETCH, *FIGURE).agg(F.sum("sales").alias("sales"), F.count("sales").alias("n_sales"))
 
     def change(day: str, sign: int) -> F.Column:
         return F.struct(F.col(day).alias("known_on"), (sign * F.coalesce("sales", F.lit(0))).alias("sales"),

@@ -28,3 +28,9 @@ def test_revised_figures_meet_once(spark):
     found = revisions.revised_figures(raw_rows(spark))
     assert exchanges(found) == 1
     assert sorted((row.old_sales, row.new_sales) for row in found.collect()) == [(1, 2), (2, 3)]
+
+
+def test_figures_as_known_meet_once(spark):
+    found = history.sales_as_known(raw_rows(spark))
+    assert exchanges(found) == 1
+    assert sorted((row.known_on.day, row.sales) for row in found.collect()) == [(1, 1), (2, 2), (3, 3)]
