@@ -34,3 +34,13 @@ def test_figures_as_known_meet_once(spark):
     found = history.sales_as_known(raw_rows(spark))
     assert exchanges(found) == 1
     assert sorted((row.known_on.day, row.sales) for row in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_facts_of_one_file_are_written_in_parts(spark, sf0001):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"       # of parts as small as these
+    spark.conf.set(merging, "false")
+    try:
+        files = jobs.clean_sales_facts(spark, sf0001).select(F.input_file_name()).distinct().count()
+    finally:
+        spark.conf.unset(merging)
+    assert files > 3
