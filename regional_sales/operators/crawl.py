@@ -22,17 +22,27 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def latest_fetch(rows: DataFrame, key: Sequence[str] = LOCATION_KEY,
-                 fetched_at: str = "fetched_at") -> DataFrame:
-    """Rows of each location's latest fetch only, exact repeats once.
+def latest_landings(rows: DataFrame, key: Sequence[str] = LOCATION_KEY,
+                    fetched_at: str = "fetched_at") -> DataFrame:
+    """Rows of each location's latest fetch only, exact repeats kept.
 
     The latest time per location comes from a partial aggregate, so a hot
     location is never sorted in one task; the rows then meet it in an equi
     semi-join.
     """
     latest = rows.groupBy(*key).agg(F.max(fetched_at).alias(fetched_at))
-    kept = join_dimension(rows, latest, list(key) + [fetched_at], "left_semi")
-    return dedupe_rows(kept.select(*rows.columns))
+    return join_dimension(rows, latest, list(key) + [fetched_at], "left_semi").select(*rows.columns)
+
+
+def latest_fetch(rows: DataFrame, key: Sequence[str] = LOCATION_KEY,
+                 fetched_at: str = "fetched_at", gather: Sequence[str] = ()) -> DataFrame:
+    """Rows of each location's latest fetch only, exact repeats once.
+
+    Rows with equal `gather` columns end up in one partition. A table written
+    in parts by these columns then needs no shuffle of its own.
+    """
+    kept = latest_landings(rows, key, fetched_at)
+    return dedupe_rows(kept.repartition(*gather) if gather else kept)
 
 
 def row_problem(df: DataFrame) -> F.Column:

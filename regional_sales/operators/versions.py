@@ -20,14 +20,23 @@ def fact_digest(seed: int) -> F.Column:
     return F.xxhash64(F.lit(seed), F.to_json(F.struct(*VERSION_SCHEMA.names), {"ignoreNullFields": "false"}))
 
 
+def part_name(slots: int = SLOTS) -> F.Column:
+    """The part of a version that a row belongs to."""
+    return F.concat_ws("-", "state", F.pmod(F.xxhash64("location_id"), F.lit(slots)))
+
+
 def write_version(facts: DataFrame, folder: str, slots: int = SLOTS) -> None:
     """Store `facts` under `folder` in parts, then the digest of every part.
 
     Digests are sums over the facts, so the order of rows and files is of no
-    account, but repeated facts are.
+    account, but repeated facts are. Facts of a location are stored side by side,
+    which keeps the files small. Facts that have their `part_name` in a column
+    `part` and are partitioned by it are not shuffled again.
     """
-    part = F.concat_ws("-", "state", F.pmod(F.xxhash64("location_id"), F.lit(slots)))
-    facts.select(*VERSION_SCHEMA.names, part.alias("part")).repartition("part").write.partitionBy("part").parquet(f"{folder}/facts")
+    if "part" not in facts.columns:
+        facts = facts.withColumn("part", part_name(slots))
+    facts.select(*VERSION_SCHEMA.names, "part").repartition("part").sortWithinPartitions(
+        "part", "location_id", "row_index").write.partitionBy("part").parquet(f"{folder}/facts")
     sums = [F.sum(fact_digest(seed).cast("decimal(38,0)")).alias(f"digest{seed}") for seed in (1, 2)]
     read_parts(facts.sparkSession, folder).groupBy("part").agg(F.count("*").alias("n"), *sums).write.parquet(f"{folder}/digests")
 
@@ -57,7 +66,8 @@ def diff_versions(spark: SparkSession, old: str, new: str) -> DataFrame:
         return read_parts(spark, folder).where(F.col("part").isin(parts)).select(
             *KEY, F.lit(side).alias("side"), F.struct(fact_digest(1).alias("digest"), "sales").alias("fact"))
 
-    both = facts(old, "old").unionByName(facts(new, "new"))
+    # Dealt by key first: an aggregate before the shuffle would sort whole input splits and combine next to nothing.
+    both = facts(old, "old").unionByName(facts(new, "new")).repartition(*KEY)
     sides = both.groupBy(*KEY).agg(*[F.max(F.when(F.col("side") == x, F.col("fact"))).alias(x) for x in ("old", "new")])
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return sides.where(~F.col("old.digest").eqNullSafe(F.col("new.digest"))).select(

@@ -71,7 +71,11 @@ def clean_sales(raw: DataFrame, lookup: DataFrame, keep: Sequence[str] = (), str
     return attach_industry(facts, lookup).select(*keep, *FACT_COLUMNS)
 
 
-def merge_crawls(slices: DataFrame, page_rows: DataFrame) -> DataFrame:
-    """Landed slice rows and newer page rows, each location at its latest fetch."""
+def merge_crawls(slices: DataFrame, page_rows: DataFrame, gather: Sequence[str] = ()) -> DataFrame:
+    """Landed slice rows and newer page rows, each location at its latest fetch.
+
+    Both inputs may have more columns, `gather`, by which the result is
+    partitioned; they are kept.
+    """
     both = union_all(slices, page_rows)
-    return latest_fetch(both.select(*MERGED_ROW_COLUMNS))
+    return latest_fetch(both.select(*MERGED_ROW_COLUMNS, *gather), gather=gather)

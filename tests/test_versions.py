@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regional_sales.operators import extract, versions
+from regional_sales.plans.facts import merge_crawls
 from regional_sales.plans.ingest import land_all_columns
+from regional_sales.schemas import PAGE_ROW_SCHEMA, SLICE_SCHEMA
 
 from .pages import page
 
@@ -53,6 +55,20 @@ def test_equal_parts_are_not_read(spark, store):
         versions.read_parts(spark, old).groupBy().agg(F.sum("sales")).collect()
 
 
+def test_merged_rows_are_shuffled_once_for_a_version(spark):
+    def landed(location, row_index, day):
+        return ("s/1.csv", row_index, "2005 Annual", "44", "i", "1", "$1", "Town", location, "2", 0, "AAA", dt.datetime(2018, 5, day))
+
+    slices = spark.createDataFrame([landed("0100", 0, 1), landed("0100", 0, 1), landed("0100", 1, 2), landed("0200", 0, 1),
+                                    landed("0200", 0, 1), landed(None, 0, 1)], SLICE_SCHEMA)
+    pages = spark.createDataFrame([], PAGE_ROW_SCHEMA)
+    merged = merge_crawls(*(x.withColumn("part", versions.part_name()) for x in (slices, pages)), gather=("part",))
+    assert sorted(map(tuple, merged.drop("part").collect())) == sorted(map(tuple, merge_crawls(slices, pages).collect()))
+    assert merged.count() == 2
+    plan = merged.repartition("part")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_undeclared_columns_are_kept(spark, scratch):
     rows = [("2005 Annual", "44", "a &amp; b", "<b>7</b>", " x ")]
     pages = spark.createDataFrame([
