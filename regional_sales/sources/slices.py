@@ -10,7 +10,7 @@ or too many cells.  Spark's CSV reader
 streams each file, so cells and files may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,17 +36,17 @@ def read_slices(spark: SparkSession, path: str, schema: T.StructType = SLICE_SCH
     raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in [*raw_columns, "_damaged"])).csv(path).select(
         F.array(*raw_columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"), "_damaged")
     is_header = F.array_sort("_cells") == F.array(*map(F.lit, sorted(names)))
-    headers = raw.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
-    rows = join_dimension(raw, headers, ["_file"]).where(~F.coalesce(F.col("_cells") == F.col("_header"), F.lit(False)))
+    # Columns are looked up once per file: in every row it would take most of the time of the read.
+    headers = raw.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header")).select(
+        "_file", "_header", *((F.array_position("_header", F.lit(name)) - 1).cast("int").alias(f"_place{k}")
+                              for k, name in enumerate(names)))
     foreign = F.raise_error(F.concat(F.lit("slice header of "), "_file", F.lit(f" does not match the columns {names}")))
     damaged = F.raise_error(F.concat(F.lit("damaged row in "), "_file", F.lit(": "), F.left("_damaged", F.lit(200))))
-
-    def cell(field: T.StructField) -> Column:
-        place = F.coalesce(F.array_position("_header", F.lit(field.name)).cast("int"), foreign.cast("int"))
-        place = F.when(F.col("_header").isNotNull() & F.col("_damaged").isNotNull(), damaged.cast("int")).otherwise(place)
-        return F.get("_cells", place - 1).cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(cell, schema.fields))
+    sound = F.when(F.col("_header").isNull(), foreign.cast("boolean")).when(
+        F.col("_damaged").isNotNull(), damaged.cast("boolean")).otherwise(
+        ~F.coalesce(F.col("_cells") == F.col("_header"), F.lit(False)))
+    return join_dimension(raw, headers, ["_file"]).where(sound).select(
+        *(F.get("_cells", F.col(f"_place{k}")).cast(field.dataType).alias(field.name) for k, field in enumerate(schema.fields)))
 
 
 def write_slices(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE,

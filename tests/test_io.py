@@ -56,6 +56,12 @@ def test_slices_bind_by_header_name(spark):
         r for r in ODD_ROWS if r[1] >= 2) * 1
 
 
+def test_slice_columns_are_not_looked_up_in_every_row(spark):
+    out = _folder()
+    slices.write_slices(spark.createDataFrame(ODD_ROWS, SLICE_SCHEMA), out)
+    assert "array_position" not in slices.read_slices(spark, out)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_slices_keep_cells_of_several_megabytes(spark):
     out = _folder()
     row = ODD_ROWS[0][:4] + ("long, \"quoted\" cell\n" * 150_000,) + ODD_ROWS[0][5:]   # made up for this test
