@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regional_sales.operators import reshape
 from regional_sales.schemas import PAGE_SCHEMA, SLICE_SCHEMA
 from regional_sales.sources import exports, slices
-from regional_sales.sources.pages import read_html_files
+from regional_sales.sources.pages import read_html_files, read_indexed_html_files, save_html_files
 
 AT = dt.datetime(2018, 5, 17, 6, 34, 57, 845095)
 
@@ -132,3 +132,15 @@ def test_html_files_give_their_pages_back(spark):
     pages.write.partitionBy(*PAGE_SCHEMA.names[:-1]).option("maxRecordsPerFile", 1).text(out + "/pages")
     back = read_html_files(spark, out + "/pages")
     assert sorted((*r[:-1], r.html.removesuffix("\n")) for r in back.collect()) == sorted(rows)
+
+
+def test_saved_html_files_lie_one_folder_deep_and_give_their_pages_back(spark):
+    out = _folder()
+    later = AT + dt.timedelta(microseconds=1)
+    rows = [(1, "AAA", 0, "0100", "2", AT, "<p>Mïllbro</p>\n<p> x </p>"), (1, "AAA", 0, "0100", "2", AT, "<p>again</p>"),
+            (1, "AAA", 0, "0100", "2", later, "<p>again</p>"), (None, None, 1, "", "a/b=c", None, "x"),
+            (None, "", 1, None, "a/b=c", None, "y")]   # made-up pages
+    save_html_files(spark.createDataFrame(rows, PAGE_SCHEMA), out + "/pages")
+    assert len(glob.glob(out + "/pages/files/page=*/*.txt")) == len(rows)
+    back = read_indexed_html_files(spark, out + "/pages")
+    assert sorted(((*r[:-1], r.html.removesuffix("\n")) for r in back.collect()), key=str) == sorted(rows, key=str)
