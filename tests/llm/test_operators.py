@@ -188,6 +188,13 @@ def test_licenses(spark):
     assert (found[3].n_words, found[4].labels, found[4].score) == (0, "", 0)
 
 
+def test_word_counts_are_stored_in_few_bytes():
+    counts = np.append(np.random.default_rng(1).poisson(1, 10_000) + 1, 1 << 40)
+    data = lm_difference.packed(counts)
+    assert len(data) < len(counts)
+    assert lm_difference.unpacked(data).tolist() == counts.tolist()
+
+
 def test_loss_difference_matches_brute_force(docs, monkeypatch):
     monkeypatch.setattr(lm_difference, "BLOCK_BYTES", 400)
     target = docs.where("doc_id % 3 = 1").select("doc_id")
