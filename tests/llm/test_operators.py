@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -178,6 +179,26 @@ def test_pieces_match_the_library(docs):
         assert found[i].piece_ids == model.encode(text or "") and found[i].restored
 
 
+def test_most_pieces_are_tried_once(monkeypatch):
+    """Encoding looks at few pieces besides those it returns."""
+    tried, codec = [], pieces.PieceCodec(PIECES)
+    follows = codec.follows
+    monkeypatch.setattr(codec, "follows", lambda last, piece: tried.append(len(piece)) or follows(last, piece))
+    texts = [words(random.Random(1), 20_000)]
+    found = codec.encode(pa.array(texts))
+    assert found.to_pylist() == sentencepiece.SentencePieceProcessor(model_file=PIECES).encode(texts)
+    assert 0 < sum(tried) < 2 * len(found[0])
+
+
+def test_pieces_of_long_words_and_runs_of_spaces():
+    codec, rng = pieces.PieceCodec(PIECES), random.Random(2)
+    texts = ["", *(" " * n + rng.choice(["x", "é", "\0", "the", ""]) + " " * (n % 7) + "1" for n in range(60)), " " * 50,
+             words(rng, 5_000).replace(" ", ""), *("".join(rng.choice(LETTERS) for _ in range(300)) for _ in range(99)), ""]
+    found = codec.encode(pa.array(texts))
+    assert found.to_pylist() == sentencepiece.SentencePieceProcessor(model_file=PIECES).encode(texts)
+    assert [x.decode() for x in codec.decode(found).to_pylist()] == texts
+
+
 def test_licenses(spark):
     notice = license_scan.TEMPLATES[2][1].replace("source and", "source or and")
     rows = [(1, "see the MIT License and the mit license", "", "", 0), (2, "x " + notice + " y", "", "", 0),
